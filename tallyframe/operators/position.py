@@ -29,7 +29,7 @@ never results. All expressions are deterministic, so a recomputed partition
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -69,20 +69,24 @@ def with_order_buckets(
 
 def running_sums(
     df: DataFrame,
-    order_col: str,
+    order: str | Sequence[str],
     sums: Mapping[str, Column],
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
-    """Add, for each ``name: expr`` of ``sums``, the inclusive running sum of ``expr`` in ``order_col`` order.
+    """Add, for each ``name: expr`` of ``sums``, the inclusive running sum of ``expr`` in ``order``.
 
-    ``order_col`` must be unique. Each ``expr`` should be a non-null integer
-    (1 to count every row, a 0/1 flag to count matching rows).
+    ``order`` is a column name or a list of them that together are unique
+    (ascending, nulls first). Buckets are cut on the first, numeric column;
+    equal values of it always share a bucket, so the order inside a bucket
+    decides ties. Each ``expr`` should be a non-null integer (1 to count every
+    row, a 0/1 flag to count matching rows).
     """
-    bucketed, n_buckets = with_order_buckets(df, order_col, rows_per_bucket, max_buckets)
+    order_cols = [order] if isinstance(order, str) else list(order)
+    bucketed, n_buckets = with_order_buckets(df, order_cols[0], rows_per_bucket, max_buckets)
     names = list(sums)
     staged = bucketed.select("*", *[sums[n].cast("long").alias(f"__term_{n}") for n in names])
-    within = Window.partitionBy(BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     numbered = staged.select(
         "*", *[F.sum(f"__term_{n}").over(within).alias(f"__within_{n}") for n in names]
     )
@@ -102,9 +106,9 @@ def running_sums(
     return out.drop(*[c for c in helper if c in out.columns])
 
 
-def dense_positions(df: DataFrame, order_col: str, pos_col: str = "pos", **bucketing) -> DataFrame:
-    """Add ``pos_col``: each row's 0-based place in ``order_col`` order (exactly 0 to n-1)."""
-    out = running_sums(df, order_col, {"__count": F.lit(1)}, **bucketing)
+def dense_positions(df: DataFrame, order: str | Sequence[str], pos_col: str = "pos", **bucketing) -> DataFrame:
+    """Add ``pos_col``: each row's 0-based place in ``order`` (exactly 0 to n-1)."""
+    out = running_sums(df, order, {"__count": F.lit(1)}, **bucketing)
     return out.withColumn(pos_col, F.col("__count") - 1).drop("__count")
 
 
