@@ -24,14 +24,12 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregate import frequencies, ranked, top_k
 from tallyframe.operators.lookup import attach_labels, latest_by_key
+from tallyframe.operators.sketch import approx_distinct_by, approx_most_frequent
 from tallyframe.sources.tables import read_table
 
 TOP_FILMS = 10
 TOP_RATERS = 20
 MIN_RATINGS_FOR_MEAN_RANK = 100
-# Frequent-items sketch size: a map of 16,384 counters, whose count error is
-# at most 3.5 / 16,384 (about 0.02 %) of the rows counted.
-SKETCH_ITEMS_TRACKED = 10_000
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,43 +250,11 @@ FROM ratings GROUP BY user_id, item_id, rating, ts HAVING count(*) >= 2
 # --- approximate reports ------------------------------------------------------
 
 
-def approx_most_frequent(df: DataFrame, col: str, k: int, out_col: str, items_tracked: int = SKETCH_ITEMS_TRACKED) -> DataFrame:
-    """Approximate ``k`` most frequent non-null values of ``col`` with estimated counts.
-
-    ``approx_top_k`` keeps a frequent-items sketch per partition (bounded by
-    ``items_tracked``), merges the sketches after one small shuffle and
-    reads the top ``k`` off the merged sketch. Every estimate is within about
-    ``3.5 / (4/3 * items_tracked)`` of the row count, so at the default size
-    within 0.03 % of the rows counted.
-    """
-    top = df.where(F.col(col).isNotNull()).agg(
-        F.call_function("approx_top_k", F.col(col), F.lit(k), F.lit(items_tracked)).alias("top")
-    )
-    return (
-        top.select(F.explode("top").alias("e"))
-        .select(F.col("e.item").alias(col), F.col("e.count").cast("long").alias(out_col))
-        .orderBy(F.col(out_col).desc(), F.col(col).asc())
-    )
-
-
 def approx_top_films(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate ten most rated films with count estimates."""
+    """Approximate ten most rated films with count estimates (frequent-items sketch)."""
     return approx_most_frequent(_ratings(spark, tables_dir), "item_id", TOP_FILMS, "est_count")
 
 
-def distinct_raters_estimate(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Approximate distinct users per film with a mergeable HLL sketch.
-
-    With ``lg_config_k = 14`` the relative standard error is about 0.6 %, and
-    small counts stay exact (the sketch keeps a list of coupons until it fills).
-    """
-    return (
-        ratings.where(F.col("item_id").isNotNull() & F.col("user_id").isNotNull())
-        .groupBy("item_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("est_raters"))
-    )
-
-
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate number of distinct raters per film."""
-    return distinct_raters_estimate(_ratings(spark, tables_dir))
+    """Approximate number of distinct raters per film (HLL sketch per film)."""
+    return approx_distinct_by(_ratings(spark, tables_dir), "item_id", "user_id", "est_raters")
