@@ -45,16 +45,17 @@ def with_order_buckets(
     order_col: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
-) -> tuple[DataFrame, int]:
+) -> tuple[DataFrame, int, int]:
     """Add a bucket column holding contiguous, ordered ranges of ``order_col``.
 
-    Returns the frame and the number of buckets. Bucket ``b`` holds only
-    values below those of bucket ``b + 1``.
+    ``order_col`` must be numeric and non-null. Returns the frame, the number
+    of buckets and the number of rows. Bucket ``b`` holds only values below
+    those of bucket ``b + 1``.
     """
     n = df.count()
     n_buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
     if n_buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0)), 1
+        return df.withColumn(BUCKET, F.lit(0)), 1, n
     probs = [i / n_buckets for i in range(1, n_buckets)]
     accuracy = max(10_000, 4 * n_buckets)
     cuts = df.select(
@@ -64,7 +65,7 @@ def with_order_buckets(
     as_double = "__order_double"
     bucketizer = Bucketizer(splits=splits, inputCol=as_double, outputCol=BUCKET, handleInvalid="keep")
     out = bucketizer.transform(df.withColumn(as_double, F.col(order_col).cast("double")))
-    return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(as_double), len(splits) - 1
+    return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(as_double), len(splits) - 1, n
 
 
 def running_sums(
@@ -73,6 +74,7 @@ def running_sums(
     sums: Mapping[str, Column],
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    total_col: str | None = None,
 ) -> DataFrame:
     """Add, for each ``name: expr`` of ``sums``, the inclusive running sum of ``expr`` in ``order``.
 
@@ -80,10 +82,11 @@ def running_sums(
     (ascending, nulls first). Buckets are cut on the first, numeric column;
     equal values of it always share a bucket, so the order inside a bucket
     decides ties. Each ``expr`` should be a non-null integer (1 to count every
-    row, a 0/1 flag to count matching rows).
+    row, a 0/1 flag to count matching rows). ``total_col``, when given, is
+    added holding the number of rows of ``df``.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
-    bucketed, n_buckets = with_order_buckets(df, order_cols[0], rows_per_bucket, max_buckets)
+    bucketed, n_buckets, n_rows = with_order_buckets(df, order_cols[0], rows_per_bucket, max_buckets)
     names = list(sums)
     staged = bucketed.select("*", *[sums[n].cast("long").alias(f"__term_{n}") for n in names])
     within = Window.partitionBy(BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
@@ -103,11 +106,15 @@ def running_sums(
             "*", *[(F.col(f"__offset_{n}") + F.col(f"__within_{n}")).alias(n) for n in names]
         )
     helper = [BUCKET, *[f"__{p}_{n}" for n in names for p in ("term", "within", "offset")]]
-    return out.drop(*[c for c in helper if c in out.columns])
+    out = out.drop(*[c for c in helper if c in out.columns])
+    return out.withColumn(total_col, F.lit(n_rows).cast("long")) if total_col else out
 
 
 def dense_positions(df: DataFrame, order: str | Sequence[str], pos_col: str = "pos", **bucketing) -> DataFrame:
-    """Add ``pos_col``: each row's 0-based place in ``order`` (exactly 0 to n-1)."""
+    """Add ``pos_col``: each row's 0-based place in ``order`` (exactly 0 to n-1).
+
+    Pass ``total_col="n"`` to also get the row count n on every row.
+    """
     out = running_sums(df, order, {"__count": F.lit(1)}, **bucketing)
     return out.withColumn(pos_col, F.col("__count") - 1).drop("__count")
 
@@ -124,7 +131,7 @@ def occurrences(
 
     Rows with a null ``key`` get null. ``order_col`` must be unique.
     """
-    bucketed, n_buckets = with_order_buckets(df, order_col, rows_per_bucket, max_buckets)
+    bucketed, n_buckets, _ = with_order_buckets(df, order_col, rows_per_bucket, max_buckets)
     within = F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(order_col))
     numbered = bucketed.withColumn("__within", within)
     if n_buckets == 1:
