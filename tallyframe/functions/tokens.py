@@ -28,6 +28,11 @@ WHITESPACE_RUN = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]+"
 )
 
+# One whitespace-separated token: a maximal run of characters outside that set.
+NON_WHITESPACE_RUN = (
+    "[^\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]+"
+)
+
 # Runs of characters that are neither letters nor digits (Unicode categories
 # L and N) nor the underscore.
 NON_WORD_RUN = "[^\\p{L}\\p{N}_]+"
@@ -44,6 +49,16 @@ def whitespace_tokens(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITESPACE_RUN), "")
 
 
+def whitespace_token_count(text: Column) -> Column:
+    """Number of whitespace tokens in ``text``, counted without building the token array."""
+    return F.regexp_count(text, F.lit(NON_WHITESPACE_RUN))
+
+
+def has_whitespace_token(text: Column) -> Column:
+    """Whether ``text`` holds at least one whitespace token."""
+    return text.rlike(NON_WHITESPACE_RUN)
+
+
 def unicode_tokens(text: Column) -> Column:
     """Lowercase, then split on non-word runs; may hold empty tokens at the ends."""
     return F.split(F.lower(text), NON_WORD_RUN)

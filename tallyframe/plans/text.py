@@ -17,7 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.tokens import ascii_only, ascii_tokens, unicode_tokens, whitespace_tokens
+from tallyframe.functions.tokens import (
+    ascii_only,
+    ascii_tokens,
+    has_whitespace_token,
+    unicode_tokens,
+    whitespace_token_count,
+    whitespace_tokens,
+)
 from tallyframe.operators.aggregate import frequencies, ranked, top_k
 from tallyframe.operators.sketch import approx_most_frequent
 from tallyframe.sources.tables import read_table
@@ -50,11 +57,12 @@ def line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 whitespace tokens in file order, and the total number of tokens."""
-    lines = _lines(spark, tables_dir).select("line_id", whitespace_tokens(F.col("value")).alias("tokens"))
-    total = lines.agg(F.sum(F.size("tokens")).cast("long")).scalar()
-    # The first 20 tokens lie in the first 20 lines that hold at least one token.
-    head = top_k(lines.where(F.size("tokens") > 0), PREVIEW_TOKENS, [F.col("line_id")])
-    tokens = head.select("line_id", F.posexplode("tokens").alias("place", "word"))
+    lines = _lines(spark, tables_dir).select("line_id", "value")
+    total = lines.agg(F.sum(whitespace_token_count(F.col("value"))).cast("long")).scalar()
+    # The first 20 tokens lie in the first 20 lines that hold at least one
+    # token, so only those 20 lines are ever split.
+    head = top_k(lines.where(has_whitespace_token(F.col("value"))), PREVIEW_TOKENS, [F.col("line_id")])
+    tokens = head.select("line_id", F.posexplode(whitespace_tokens(F.col("value"))).alias("place", "word"))
     first = top_k(tokens, PREVIEW_TOKENS, [F.col("line_id"), F.col("place")])
     numbered = ranked(first, [F.col("line_id"), F.col("place")], rank_col="pos")
     return numbered.select(

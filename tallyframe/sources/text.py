@@ -1,13 +1,13 @@
 """Reading plain-text files as one row per line with file name and line number.
 
-``spark.read.text`` yields lines but no line numbers, and a large file is
-read as several splits by different tasks. Each line is tagged at the scan
-with its file, the byte offset where its split starts (``_metadata``) and a
-``monotonically_increasing_id`` that grows with the line's place inside the
-split. Lines are numbered within each (file, split), and each split's offset
-is the number of lines in the earlier splits of the same file: a per-file
-prefix sum over a table with one row per split, so no task ever holds a whole
-file.
+A file scan yields rows but no line numbers, and a large file is read as
+several splits by different tasks. ``with_line_numbers`` tags each row at the
+scan with its file, the byte offset where its split starts (``_metadata``)
+and a ``monotonically_increasing_id`` that grows with the row's place inside
+the split. Rows are numbered within each (file, split), and each split's
+offset is the number of rows in the earlier splits of the same file: a
+per-file prefix sum over a table with one row per split, so no task ever
+holds a whole file.
 """
 
 from __future__ import annotations
@@ -16,24 +16,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path``: ``source`` (file name), ``line_no`` (from 1), ``value``.
+def with_line_numbers(scan: DataFrame) -> DataFrame:
+    """Add ``source`` (file name) and ``line_no`` (from 1, in file order) to a frame read straight from files.
 
-    Blank lines are kept; line text is unchanged apart from its line break.
+    ``scan`` must be the direct output of a file reader (text, CSV, ...), one
+    row per line, before any shuffle.
     """
-    scanned = spark.read.text(path).select(
+    data_cols = scan.columns
+    tagged = scan.select(
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_name").alias("source"),
         F.col("_metadata.file_block_start").alias("__split"),
         F.monotonically_increasing_id().alias("__seq"),
-        "value",
+        *data_cols,
     )
     within = F.row_number().over(Window.partitionBy("__file", "__split").orderBy("__seq"))
-    numbered = scanned.withColumn("__within", within)
-    per_split = scanned.groupBy("__file", "__split").agg(F.count(F.lit(1)).alias("__n"))
+    numbered = tagged.withColumn("__within", within)
+    per_split = tagged.groupBy("__file", "__split").agg(F.count(F.lit(1)).alias("__n"))
     # One row per file split, bounded by file size / split size.
     earlier = Window.partitionBy("__file").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.select("__file", "__split", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
     return numbered.join(offsets, ["__file", "__split"]).select(
-        "source", (F.col("__offset") + F.col("__within")).cast("int").alias("line_no"), "value"
+        "source", (F.col("__offset") + F.col("__within")).cast("int").alias("line_no"), *data_cols
     )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of the UTF-8 text files under ``path``: ``source``, ``line_no`` (from 1), ``value``.
+
+    Blank lines are kept; line text is unchanged apart from its line break.
+    """
+    return with_line_numbers(spark.read.text(path))

@@ -120,3 +120,14 @@ def test_word_count_small_cases(spark, tmp_path):
     preview = X.token_preview(spark, f).collect()
     assert [r.word for r in preview] == ["The", "cat,", "the", "hat.", "café", "caf", "東京"]
     assert {r.n_tokens for r in preview} == {7}
+
+
+def test_token_count_agrees_with_split(spark):
+    from tallyframe.functions.tokens import has_whitespace_token, whitespace_token_count
+
+    # Odd spacing made up for the test: leading, trailing, mixed separators.
+    rows = ["", " ", "a", " a  b ", "　x\x1cy z\t", "  ", "é ü"]
+    df = spark.createDataFrame([(v,) for v in rows], "value string")
+    got = df.select(whitespace_token_count(F.col("value")).alias("n"), has_whitespace_token(F.col("value")).alias("h")).collect()
+    assert [r.n for r in got] == [len(ws_tokens(v)) for v in rows]
+    assert [r.h for r in got] == [bool(ws_tokens(v)) for v in rows]
