@@ -164,3 +164,18 @@ TOP_WORDS_NONEMPTY_SQL = f"""
 SELECT word, count(*) AS count FROM ({_ASCII_TOKENS}) WHERE word <> ''
 GROUP BY word ORDER BY count DESC, word LIMIT 10
 """
+
+_NORMALIZED_COUNTS = """
+  SELECT word, count(*) AS count
+  FROM (SELECT unnest(string_split_regex(lower(value), '[^\\p{L}\\p{N}_]+')) AS word FROM book_lines)
+  GROUP BY word
+"""
+
+WORD_COUNT_NORMALIZED_SQL = f"""
+SELECT {_ASCII_LABEL} AS word, count FROM ({_NORMALIZED_COUNTS}) WHERE {_ASCII_LABEL} <> ''
+"""
+
+WORD_COUNT_SORTED_SQL = f"""
+SELECT {_ASCII_LABEL} AS word, count FROM ({_NORMALIZED_COUNTS}) WHERE {_ASCII_LABEL} <> ''
+ORDER BY count, word
+"""

@@ -44,6 +44,7 @@ UNORDERED = {
     "line_count": (X.line_count, X.LINE_COUNT_SQL),
     "word_count_case_sensitive": (X.word_count_case_sensitive, X.WORD_COUNT_CASE_SENSITIVE_SQL),
     "word_count_raw": (X.word_count_raw, X.WORD_COUNT_RAW_SQL),
+    "word_count_normalized": (X.word_count_normalized, X.WORD_COUNT_NORMALIZED_SQL),
 }
 
 
