@@ -16,7 +16,7 @@ fold they train), using only grouped sums and joins on (fold, key).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.plans.splits import HOLDOUT_CAP, K_FOLDS, holdout, with_blocks
@@ -53,14 +53,17 @@ def item_mean_fold_errors(ratings: DataFrame, k: int = K_FOLDS) -> DataFrame:
     per_block = blocked.groupBy("item_id", "block").agg(
         F.sum("rating").alias("s_block"), F.count(F.lit(1)).alias("c_block")
     )
-    per_film = blocked.groupBy("item_id").agg(F.sum("rating").alias("s_film"), F.count(F.lit(1)).alias("c_film"))
-    per_fold = blocked.groupBy("block").agg(F.sum("rating").alias("s_fold"), F.count(F.lit(1)).alias("c_fold"))
-    s_all = blocked.agg(F.sum("rating")).scalar()
-    c_all = blocked.agg(F.count(F.lit(1))).scalar()
-    # Training statistics of fold i = everything minus block i; per_fold has at
-    # most k rows, so broadcasting it is bounded.
+    # Film and fold totals come from the (film, block) table, not from the rows again.
+    per_film = per_block.groupBy("item_id").agg(F.sum("s_block").alias("s_film"), F.sum("c_block").alias("c_film"))
+    per_fold = per_block.groupBy("block").agg(F.sum("s_block").alias("s_fold"), F.sum("c_block").alias("c_fold"))
+    # Training statistics of fold i = everything minus block i. per_fold has at
+    # most k rows, so the unpartitioned window and the broadcast are bounded.
+    everything = Window.partitionBy()
     fold_means = per_fold.select(
-        F.col("block"), ((s_all - F.col("s_fold")) / (c_all - F.col("c_fold"))).alias("global_mean")
+        F.col("block"),
+        ((F.sum("s_fold").over(everything) - F.col("s_fold")) / (F.sum("c_fold").over(everything) - F.col("c_fold"))).alias(
+            "global_mean"
+        ),
     )
     film_means = per_block.join(per_film, "item_id").select(
         "item_id",
