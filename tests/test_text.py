@@ -127,7 +127,7 @@ def test_token_count_agrees_with_split(spark):
     from tallyframe.functions.tokens import has_whitespace_token, whitespace_token_count
 
     # Odd spacing made up for the test: leading, trailing, mixed separators.
-    rows = ["", " ", "a", " a  b ", "　x\x1cy z\t", "  ", "é ü"]
+    rows = ["", " ", "a", " a  b ", "\u3000x\x1cy\u2028z\t", "\xa0\xa0", "\u00e9 \u00fc"]
     df = spark.createDataFrame([(v,) for v in rows], "value string")
     got = df.select(whitespace_token_count(F.col("value")).alias("n"), has_whitespace_token(F.col("value")).alias("h")).collect()
     assert [r.n for r in got] == [len(ws_tokens(v)) for v in rows]
