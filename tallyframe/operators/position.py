@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -40,22 +41,38 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 100_000
 
 
-def with_order_buckets(
+@dataclass(frozen=True)
+class OrderBuckets:
+    """A frame carrying a bucket column of contiguous ``order_col`` ranges, with the bucket and row counts.
+
+    One bucketing can feed several numberings (occurrences, then a running
+    count) as long as the frame keeps its bucket column.
+    """
+
+    frame: DataFrame
+    order_col: str
+    n_buckets: int
+    n_rows: int
+
+    def replace(self, frame: DataFrame) -> OrderBuckets:
+        return OrderBuckets(frame, self.order_col, self.n_buckets, self.n_rows)
+
+
+def order_buckets(
     df: DataFrame,
     order_col: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
-) -> tuple[DataFrame, int, int]:
-    """Add a bucket column holding contiguous, ordered ranges of ``order_col``.
+) -> OrderBuckets:
+    """Cut ``order_col`` (numeric, non-null) into contiguous ranges of about ``rows_per_bucket`` rows.
 
-    ``order_col`` must be numeric and non-null. Returns the frame, the number
-    of buckets and the number of rows. Bucket ``b`` holds only values below
-    those of bucket ``b + 1``.
+    Bucket ``b`` holds only values below those of bucket ``b + 1``; equal
+    values always share a bucket.
     """
     n = df.count()
     n_buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
     if n_buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0)), 1, n
+        return OrderBuckets(df.withColumn(BUCKET, F.lit(0)), order_col, 1, n)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     accuracy = max(10_000, 4 * n_buckets)
     cuts = df.select(
@@ -65,35 +82,19 @@ def with_order_buckets(
     as_double = "__order_double"
     bucketizer = Bucketizer(splits=splits, inputCol=as_double, outputCol=BUCKET, handleInvalid="keep")
     out = bucketizer.transform(df.withColumn(as_double, F.col(order_col).cast("double")))
-    return out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(as_double), len(splits) - 1, n
+    return OrderBuckets(out.withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(as_double), order_col, len(splits) - 1, n)
 
 
-def running_sums(
-    df: DataFrame,
-    order: str | Sequence[str],
-    sums: Mapping[str, Column],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    total_col: str | None = None,
-) -> DataFrame:
-    """Add, for each ``name: expr`` of ``sums``, the inclusive running sum of ``expr`` in ``order``.
-
-    ``order`` is a column name or a list of them that together are unique
-    (ascending, nulls first). Buckets are cut on the first, numeric column;
-    equal values of it always share a bucket, so the order inside a bucket
-    decides ties. Each ``expr`` should be a non-null integer (1 to count every
-    row, a 0/1 flag to count matching rows). ``total_col``, when given, is
-    added holding the number of rows of ``df``.
-    """
-    order_cols = [order] if isinstance(order, str) else list(order)
-    bucketed, n_buckets, n_rows = with_order_buckets(df, order_cols[0], rows_per_bucket, max_buckets)
+def running_sums_in(
+    buckets: OrderBuckets, sums: Mapping[str, Column], tie_breakers: Sequence[str] = ()
+) -> OrderBuckets:
+    """Add inclusive running sums, in (order column, ``tie_breakers``) order, to a bucketed frame."""
+    order_cols = [buckets.order_col, *tie_breakers]
     names = list(sums)
-    staged = bucketed.select("*", *[sums[n].cast("long").alias(f"__term_{n}") for n in names])
+    staged = buckets.frame.select("*", *[sums[n].cast("long").alias(f"__term_{n}") for n in names])
     within = Window.partitionBy(BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = staged.select(
-        "*", *[F.sum(f"__term_{n}").over(within).alias(f"__within_{n}") for n in names]
-    )
-    if n_buckets == 1:
+    numbered = staged.select("*", *[F.sum(f"__term_{n}").over(within).alias(f"__within_{n}") for n in names])
+    if buckets.n_buckets == 1:
         out = numbered.select("*", *[F.col(f"__within_{n}").alias(n) for n in names])
     else:
         totals = staged.groupBy(BUCKET).agg(*[F.sum(f"__term_{n}").alias(f"__total_{n}") for n in names])
@@ -105,9 +106,52 @@ def running_sums(
         out = numbered.join(F.broadcast(offsets), on=BUCKET).select(
             "*", *[(F.col(f"__offset_{n}") + F.col(f"__within_{n}")).alias(n) for n in names]
         )
-    helper = [BUCKET, *[f"__{p}_{n}" for n in names for p in ("term", "within", "offset")]]
-    out = out.drop(*[c for c in helper if c in out.columns])
-    return out.withColumn(total_col, F.lit(n_rows).cast("long")) if total_col else out
+    helper = [f"__{p}_{n}" for n in names for p in ("term", "within", "offset")]
+    return buckets.replace(out.drop(*[c for c in helper if c in out.columns]))
+
+
+def occurrences_in(buckets: OrderBuckets, key: str, out_col: str = "occurrence") -> OrderBuckets:
+    """Add ``out_col`` (1 + earlier rows with the same ``key``; null for a null key) to a bucketed frame."""
+    order_col = buckets.order_col
+    within = F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(order_col))
+    numbered = buckets.frame.withColumn("__within", within)
+    if buckets.n_buckets == 1:
+        out = numbered.withColumn(out_col, F.col("__within").cast("long"))
+    else:
+        per_bucket = (
+            buckets.frame.where(F.col(key).isNotNull()).groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+        )
+        # Per key at most n_buckets rows: bounded however hot the key is.
+        before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_bucket.select(key, BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+        out = numbered.join(offsets, on=[key, BUCKET], how="left").withColumn(
+            out_col, (F.col("__offset") + F.col("__within")).cast("long")
+        )
+    out = out.withColumn(out_col, F.when(F.col(key).isNotNull(), F.col(out_col)))
+    return buckets.replace(out.drop("__within", "__offset"))
+
+
+def running_sums(
+    df: DataFrame,
+    order: str | Sequence[str],
+    sums: Mapping[str, Column],
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
+    total_col: str | None = None,
+) -> DataFrame:
+    """Add, for each ``name: expr`` of ``sums``, the inclusive running sum of ``expr`` in ``order``.
+
+    ``order`` is a column name or a list of them that together are unique
+    (ascending). Buckets are cut on the first column, which must be numeric
+    and non-null; equal values of it always share a bucket, so the order
+    inside a bucket decides ties. Each ``expr`` should be a non-null integer
+    (1 to count every row, a 0/1 flag to count matching rows).
+    ``total_col``, when given, is added holding the number of rows of ``df``.
+    """
+    order_cols = [order] if isinstance(order, str) else list(order)
+    buckets = order_buckets(df, order_cols[0], rows_per_bucket, max_buckets)
+    out = running_sums_in(buckets, sums, order_cols[1:]).frame.drop(BUCKET)
+    return out.withColumn(total_col, F.lit(buckets.n_rows).cast("long")) if total_col else out
 
 
 def dense_positions(df: DataFrame, order: str | Sequence[str], pos_col: str = "pos", **bucketing) -> DataFrame:
@@ -131,18 +175,5 @@ def occurrences(
 
     Rows with a null ``key`` get null. ``order_col`` must be unique.
     """
-    bucketed, n_buckets, _ = with_order_buckets(df, order_col, rows_per_bucket, max_buckets)
-    within = F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(order_col))
-    numbered = bucketed.withColumn("__within", within)
-    if n_buckets == 1:
-        out = numbered.withColumn(out_col, F.col("__within").cast("long"))
-    else:
-        per_bucket = bucketed.where(F.col(key).isNotNull()).groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("__n"))
-        # Per key at most n_buckets rows: bounded however hot the key is.
-        before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_bucket.select(key, BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-        out = numbered.join(offsets, on=[key, BUCKET], how="left").withColumn(
-            out_col, (F.col("__offset") + F.col("__within")).cast("long")
-        )
-    out = out.withColumn(out_col, F.when(F.col(key).isNotNull(), F.col(out_col)))
-    return out.drop(BUCKET, "__within", "__offset")
+    buckets = order_buckets(df, order_col, rows_per_bucket, max_buckets)
+    return occurrences_in(buckets, key, out_col).frame.drop(BUCKET)

@@ -17,7 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.position import dense_positions, occurrences, running_sums
+from tallyframe.operators.position import (
+    BUCKET,
+    dense_positions,
+    occurrences,
+    occurrences_in,
+    order_buckets,
+    running_sums_in,
+)
 from tallyframe.session import fresh_dir
 from tallyframe.sources.files import read_delimited, write_sorted_delimited
 from tallyframe.sources.tables import read_table
@@ -109,16 +116,17 @@ def holdout(
     The cap counts eligible rows in file order; ``None`` or a value below 1
     means no cap. Rows with a null user are always train.
     """
-    occ = occurrences(ratings, "user_id", "rating_pos", out_col="__occ")
+    # One bucketing of rating_pos serves both numberings.
+    occ = occurrences_in(order_buckets(ratings, "rating_pos"), "user_id", out_col="__occ")
     eligible: Column = F.coalesce(F.col("__occ").between(start, stop), F.lit(False))
     if max_test is None or max_test < 1:
         test = eligible
-        out = occ
+        out = occ.frame
     else:
-        out = running_sums(occ, "rating_pos", {"__eligible_rank": eligible.cast("int")})
+        out = running_sums_in(occ, {"__eligible_rank": eligible.cast("int")}).frame
         test = eligible & (F.col("__eligible_rank") <= max_test)
     return out.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop(
-        "__occ", "__eligible_rank"
+        "__occ", "__eligible_rank", BUCKET
     )
 
 
