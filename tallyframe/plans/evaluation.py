@@ -9,9 +9,9 @@ its block-i count), so one aggregate per (film, block) serves all folds, and
 every usable row is scored exactly once, in the fold that tests it.
 
 ``recommender_fold_eval`` trains a baseline predictor with film and user
-biases, mu + b_film + b_user, shrunk toward zero by damping terms. Each fold
-trains on the other folds' rows (the training rows are expanded once per
-fold they train), using only grouped sums and joins on (fold, key).
+biases, mu + b_film + b_user, shrunk toward zero by damping terms, for each
+fold at once: every statistic of fold i is a total minus its block-i part,
+so the usable rows are read, joined and scored once, not once per fold.
 """
 
 from __future__ import annotations
@@ -117,44 +117,71 @@ def bias_model_fold_errors(
 
     Columns: fold, n_test, rmse (bias model, clipped to 1..5), rmse_global
     (predicting the training mean), rmse_film (per-film training mean).
+
+    Fold f trains on every block but f. Its statistics are totals minus the
+    block-f part, so no training set is materialized: per-film sums per block
+    give each film's k fold biases in one row; each usable row then picks up
+    its film's k biases (one join), per-user conditional sums give the k user
+    biases (one aggregate), and every row is scored once, in the fold that
+    tests it.
     """
+    folds = list(range(1, k + 1))
     blocked = with_blocks(ratings, k).where(usable(ratings)).select("user_id", "item_id", "rating", "block")
-    train = blocked.withColumn(
-        "fold", F.explode(F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("block")))
-    )
-    mu = train.groupBy("fold").agg(F.avg("rating").alias("mu"))
-    with_mu = train.join(F.broadcast(mu), "fold")
-    film_bias = with_mu.groupBy("fold", "item_id").agg(
-        (F.sum(F.col("rating") - F.col("mu")) / (F.count(F.lit(1)) + F.lit(film_damping))).alias("b_film"),
-        F.avg("rating").alias("film_mean"),
-    )
-    user_bias = (
-        with_mu.join(film_bias, ["fold", "item_id"])
-        .groupBy("fold", "user_id")
-        .agg(
-            (F.sum(F.col("rating") - F.col("mu") - F.col("b_film")) / (F.count(F.lit(1)) + F.lit(user_damping))).alias(
-                "b_user"
-            )
-        )
+    per_block = blocked.groupBy("item_id", "block").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("c"))
+    # k rows reach the driver: the rating sum and count of each block.
+    block_rows = {r.block: (r.s, r.c) for r in per_block.groupBy("block").agg(F.sum("s").alias("s"), F.sum("c").alias("c")).collect()}
+    s_all = sum(v[0] for v in block_rows.values())
+    c_all = sum(v[1] for v in block_rows.values())
+    mu = {}
+    for f in folds:
+        s_f, c_f = block_rows.get(f, (0, 0))
+        mu[f] = (s_all - s_f) / (c_all - c_f) if c_all > c_f else None
+
+    def mu_of(f: int) -> Column:
+        return F.lit(mu[f]).cast("double")
+
+    film_sums = per_block.groupBy("item_id").agg(
+        F.sum("s").alias("s_film"),
+        F.sum("c").alias("c_film"),
+        *[F.sum(F.when(F.col("block") == f, F.col("s"))).alias(f"s_{f}") for f in folds],
+        *[F.sum(F.when(F.col("block") == f, F.col("c"))).alias(f"c_{f}") for f in folds],
     )
-    test = blocked.withColumnRenamed("block", "fold")
-    scored = (
-        test.join(F.broadcast(mu), "fold")
-        .join(film_bias, ["fold", "item_id"], "left")
-        .join(user_bias, ["fold", "user_id"], "left")
+    film_cols = []
+    for f in folds:
+        s_train = F.col("s_film") - F.coalesce(F.col(f"s_{f}"), F.lit(0))
+        n_train = F.col("c_film") - F.coalesce(F.col(f"c_{f}"), F.lit(0))
+        film_cols.append(((s_train - mu_of(f) * n_train) / (n_train + F.lit(film_damping))).alias(f"bf_{f}"))
+        film_cols.append(F.when(n_train > 0, s_train / n_train).alias(f"fm_{f}"))
+    films = film_sums.select("item_id", *film_cols)
+
+    rows = blocked.join(films, "item_id")
+    users = rows.groupBy("user_id").agg(
+        *[
+            (
+                F.coalesce(F.sum(F.when(F.col("block") != f, F.col("rating") - mu_of(f) - F.col(f"bf_{f}"))), F.lit(0.0))
+                / (F.count(F.when(F.col("block") != f, F.lit(1))) + F.lit(user_damping))
+            ).alias(f"bu_{f}")
+            for f in folds
+        ]
     )
-    bias = F.col("mu") + F.coalesce("b_film", F.lit(0.0)) + F.coalesce("b_user", F.lit(0.0))
+    scored = rows.join(users, "user_id")
+
+    def in_own_fold(prefix: str) -> Column:
+        return F.element_at(F.array(*[F.col(f"{prefix}_{f}") for f in folds]), F.col("block"))
+
+    mu_own = F.element_at(F.array(*[mu_of(f) for f in folds]), F.col("block"))
+    bias = mu_own + in_own_fold("bf") + in_own_fold("bu")
     clipped = F.least(F.greatest(bias, F.lit(1.0)), F.lit(5.0))
 
-    def rmse(pred):
+    def rmse(pred: Column) -> Column:
         err = (pred - F.col("rating")).cast("double")
         return F.sqrt(F.avg(err * err))
 
-    errors = scored.groupBy("fold").agg(
+    errors = scored.groupBy(F.col("block").alias("fold")).agg(
         F.count(F.lit(1)).alias("n_test"),
         rmse(clipped).alias("rmse"),
-        rmse(F.col("mu")).alias("rmse_global"),
-        rmse(F.coalesce("film_mean", "mu")).alias("rmse_film"),
+        rmse(mu_own).alias("rmse_global"),
+        rmse(F.coalesce(in_own_fold("fm"), mu_own)).alias("rmse_film"),
     )
     return (
         _folds(ratings.sparkSession, k)
