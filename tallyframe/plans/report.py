@@ -5,12 +5,18 @@ set: it writes ``<out_dir>/<report>/`` as Parquet for every report below and
 returns a manifest (report, family, path, n_rows) read back from the written
 files. Each report is its own Spark job over the raw tables; the jobs share
 nothing but the input files, so a failure names the report that failed.
+
+Reports are submitted from a few driver threads at once. Spark runs jobs
+from different threads concurrently, so the small final stages of one report
+(top-k, a few hundred groups) overlap with the scans of the next instead of
+leaving most executor slots idle.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -59,16 +65,27 @@ MANIFEST = T.StructType(
 )
 
 
-def run_reports(spark: SparkSession, tables_dir: str, out_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Write each report over ``tables_dir`` to ``out_dir/<report>`` and return the manifest."""
-    manifest = []
-    for name in names or list(REPORTS):
-        family, report = REPORTS[name]
-        path = f"{out_dir.rstrip('/')}/{name}"
-        report(spark, tables_dir).write.parquet(path)
-        n_rows = spark.read.parquet(path).count()
-        log.info("report %s: %d rows at %s", name, n_rows, path)
-        manifest.append((name, family, path, n_rows))
+def write_report(spark: SparkSession, tables_dir: str, out_dir: str, name: str) -> tuple[str, str, str, int]:
+    """Write one report to ``out_dir/<name>`` and return its manifest row."""
+    family, report = REPORTS[name]
+    path = f"{out_dir.rstrip('/')}/{name}"
+    report(spark, tables_dir).write.parquet(path)
+    n_rows = spark.read.parquet(path).count()
+    log.info("report %s: %d rows at %s", name, n_rows, path)
+    return name, family, path, n_rows
+
+
+def run_reports(
+    spark: SparkSession, tables_dir: str, out_dir: str, names: list[str] | None = None, parallelism: int = 4
+) -> DataFrame:
+    """Write each report over ``tables_dir`` to ``out_dir/<report>`` and return the manifest.
+
+    Up to ``parallelism`` reports run at once; the first failure is raised
+    after the running reports finish.
+    """
+    wanted = names or list(REPORTS)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        manifest = list(pool.map(lambda n: write_report(spark, tables_dir, out_dir, n), wanted))
     return spark.createDataFrame(manifest, MANIFEST)
 
 
