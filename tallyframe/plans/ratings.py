@@ -258,3 +258,46 @@ def approx_top_films(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct raters per film (HLL sketch per film)."""
     return approx_distinct_by(_ratings(spark, tables_dir), "item_id", "user_id", "est_raters")
+
+
+# --- genres -------------------------------------------------------------------
+
+
+def genre_counts(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per genre position of ``genre_flags``: films with a valid rating, valid rating lines, mean score.
+
+    Ratings are reduced to one (count, sum) row per film before the join, so
+    the join pairs two tables of film size, never the rating lines; each
+    film's genres come from its latest title line.
+    """
+    per_film = valid_scores(ratings).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    flags = latest_by_key(titles, "item_id", "title_pos", ["genre_flags"])
+    genres = flags.select("item_id", F.posexplode("genre_flags").alias("genre", "flag")).where(F.col("flag") == 1)
+    return (
+        per_film.join(genres, "item_id")
+        .groupBy(F.col("genre").cast("int").alias("genre"))
+        .agg(
+            F.count(F.lit(1)).alias("n_films"),
+            F.sum("n").alias("n_ratings"),
+            (F.sum("s") / F.sum("n")).alias("mean_rating"),
+        )
+        .orderBy("genre")
+    )
+
+
+def genre_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rating lines and mean score per genre, from each film's latest genre flags."""
+    return genre_counts(_ratings(spark, tables_dir), _titles(spark, tables_dir))
+
+
+GENRE_RATING_COUNTS_SQL = """
+WITH f AS (
+  SELECT item_id, count(*) AS n, sum(rating) AS s FROM ratings
+  WHERE item_id IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY item_id),
+t AS (SELECT item_id, arg_max(genre_flags, title_pos) AS flags FROM film_titles WHERE item_id IS NOT NULL GROUP BY item_id),
+g AS (SELECT item_id, unnest(range(len(flags))) AS genre, unnest(flags) AS flag FROM t)
+SELECT CAST(genre AS INTEGER) AS genre, count(*) AS n_films, sum(n) AS n_ratings, sum(s) / sum(n) AS mean_rating
+FROM f JOIN g USING (item_id) WHERE flag = 1 GROUP BY genre ORDER BY genre
+"""

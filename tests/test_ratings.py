@@ -21,6 +21,7 @@ ORDERED = {
     "top_films_named": (R.top_films_named, R.TOP_FILMS_NAMED_SQL),
     "top_films_named_lenient": (R.top_films_named_lenient, R.TOP_FILMS_NAMED_SQL),
     "top_films_by_mean": (R.top_films_by_mean, R.TOP_FILMS_BY_MEAN_SQL),
+    "genre_rating_counts": (R.genre_rating_counts, R.GENRE_RATING_COUNTS_SQL),
 }
 UNORDERED = {
     "film_titles_latest": (R.film_titles_latest, R.FILM_TITLES_LATEST_SQL),
