@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,7 +64,11 @@ def read_update_log(spark: SparkSession, table_path: str, schema: T.StructType,
     """The current result of an update-log table: per key (nulls included), its latest row."""
     values = [f.name for f in schema.fields if f.name not in keys]
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-    log = spark.read.schema(full).parquet(table_path)
+    try:
+        log = spark.read.schema(full).parquet(table_path)
+    except AnalysisException:
+        # No micro-batch has written yet: the result is empty.
+        log = spark.createDataFrame([], full)
     latest = F.max(F.struct(F.col(BATCH_ID), *[F.col(v) for v in values])).alias("__latest")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__latest.{v}").alias(v) for v in values])
 

@@ -101,3 +101,13 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     out = read_update_log(spark, table, J.windowed_film_count_aggregate(source).schema, ["window_start", "window_end", "item_id"])
     counts = sorted((r.window_start.timestamp() // day, r["count"]) for r in out.collect())
     assert counts == [(10, 2), (20, 1)]
+
+
+def test_stream_over_empty_input_gives_empty_result(spark, tmp_path):
+    landing = tmp_path / "landing"
+    spark.createDataFrame([], SCHEMAS["ratings"]).coalesce(1).write.parquet(str(landing))
+    source = read_file_stream(spark, str(landing), SCHEMAS["ratings"])
+    aggregated = J.film_count_aggregate(source)
+    start_update_log(aggregated, str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+    out = read_update_log(spark, str(tmp_path / "table"), aggregated.schema, ["item_id"])
+    assert out.count() == 0 and out.columns == ["item_id", "count"]
