@@ -57,6 +57,7 @@ def _write(spark, tmp_path, name, rows, schema):
 
 
 def test_friends_by_age_small(spark, tmp_path):
+    # People made up for the test: names, ages and friend counts are invented.
     rows = [(0, "Ada", 13, 10), (1, "Bo", 13, 15), (2, "Cy", 21, 7), (3, "Di", 25, 9), (4, "Ed", 26, 4),
             (5, "Flo", 12, 1), (6, None, None, 3), (7, "Gus", 40, None), (8, "Hal", 41, 12), (9, "Ida", 41, 13),
             (10, "Jo", 41, 12), (11, "Kay", 41, 13), (12, "Lu", 41, 12), (13, "Mo", 41, 12), (14, "Ned", 41, 12),
@@ -75,6 +76,7 @@ def test_friends_by_age_small(spark, tmp_path):
 
 
 def test_spend_small(spark, tmp_path):
+    # Purchases made up for the test, with a rounding tie, a null customer and a null amount.
     rows = [(44, 1, 0.125), (7, 2, 10.10), (7, 3, 20.20), (9, 4, 473274.17), (None, 5, 3.0), (11, 6, None)]
     folder = _write(spark, tmp_path, "purchases", rows, PURCHASES)
     asc = [(r.customer_id, r.total) for r in S.spend_ascending(spark, folder).collect()]
@@ -96,6 +98,7 @@ def test_plain_double_has_no_exponent(spark):
 
 
 def test_min_temperature_small(spark, tmp_path):
+    # Readings made up for the test, with look-alike kinds.
     rows = [("A", 18000101, "TMIN", -75.0), ("A", 18000102, "TMIN", -148.0), ("A", 18000102, "TMAX", -200.0),
             ("A", 18000103, "XTMIN", -300.0), ("B", 18000101, "PRCP", 0.0), ("C", 18000101, "tmin", -5.0),
             ("D", 18000101, "TMIN ", None)]

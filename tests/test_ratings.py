@@ -47,7 +47,7 @@ def test_unordered_reports_match_sql(spark, name, data_set):
 
 
 def _small_ratings(spark):
-    # pos, user, item, score: a few users and films, ties on purpose.
+    # Ratings made up for the test (pos, user, item, score): ties on purpose.
     rows = [
         (0, 1, 10, 5), (1, 2, 10, 3), (2, 1, 20, 4), (3, 1, 30, 4), (4, 2, 20, 1),
         (5, 3, 10, 5), (6, 2, 30, 3), (7, 1, 40, 2), (8, 3, 20, 4), (9, 2, 50, 4),

@@ -10,6 +10,7 @@ from tallyframe.sources.text import read_text_lines
 
 
 def test_parse_records_strict_and_lenient(spark):
+    # Lines made up for the test: one good, one bad number, one short.
     lines = spark.createDataFrame([("0,Ada,13,10",), ("1,Bo,x,15",), ("2,Cy",)], "value string")
     fields = [("id", "long"), ("name", "string"), ("age", "int"), ("friends", "int")]
     lenient = [tuple(r) for r in parse_records(lines, fields, strict=False).collect()]
@@ -19,6 +20,7 @@ def test_parse_records_strict_and_lenient(spark):
 
 
 def test_parse_records_on_whitespace(spark):
+    # A rating line made up for the test, with uneven whitespace.
     lines = spark.createDataFrame([("  196\t242  3 881250949 ",)], "value string")
     fields = [("user_id", "long"), ("item_id", "long"), ("rating", "int"), ("ts", "long")]
     assert [tuple(r) for r in parse_records(lines, fields, sep=None).collect()] == [(196, 242, 3, 881250949)]

@@ -9,6 +9,7 @@ from conftest import assert_rows_match, data_dir, duck_rows
 
 
 def test_title_batches_in_any_order_keep_the_highest_position(spark, tmp_path):
+    # Title lines made up for the test: a corrected title, a null film and a null title.
     rows = [
         (0, 10, "Old", "01-Jan-1990", [0, 1]),
         (1, 20, '"Q" z', None, [1, 0]),
@@ -27,6 +28,7 @@ def test_title_batches_in_any_order_keep_the_highest_position(spark, tmp_path):
 
 def test_totals_add_once_per_batch(spark, tmp_path):
     table = U.totals_table(spark, str(tmp_path / "totals"))
+    # Purchase batches made up for the test, with a null customer and a null amount.
     first = spark.createDataFrame([(44, 1, 0.125), (7, 2, 10.1), (9, 3, None), (None, 4, 5.0)], PURCHASES)
     second = spark.createDataFrame([(7, 5, 20.2), (44, 6, 1.0), (44, 6, 1.0)], PURCHASES)
     U.merge_purchase_batch(table, first, "one")
