@@ -301,3 +301,53 @@ g AS (SELECT item_id, unnest(range(len(flags))) AS genre, unnest(flags) AS flag
 SELECT CAST(genre AS INTEGER) AS genre, count(*) AS n_films, sum(n) AS n_ratings, sum(s) / sum(n) AS mean_rating
 FROM f JOIN g USING (item_id) WHERE flag = 1 GROUP BY genre ORDER BY genre
 """
+
+
+# --- activity -----------------------------------------------------------------
+
+
+def activity_histogram(ratings: DataFrame) -> DataFrame:
+    """Users per power-of-two bin of their rating-line count: bin_low <= count < bin_high.
+
+    Two aggregates: lines per user (combined map-side, so a very active user
+    costs one partial row per partition), then users per bin, a table of at
+    most 64 rows. The bin is the bit length of the count, exact for every
+    power of two.
+    """
+    per_user = ratings.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    bits = F.length(F.bin(F.col("n")))
+    binned = per_user.select(F.call_function("shiftleft", F.lit(1).cast("long"), bits - 1).alias("bin_low"), "n")
+    return (
+        binned.groupBy("bin_low")
+        .agg(F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_lines"))
+        .select("bin_low", (F.col("bin_low") * 2).alias("bin_high"), "n_users", "n_lines")
+        .orderBy("bin_low")
+    )
+
+
+def user_activity_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of users per power-of-two bin of rating lines, for sizing per-user holdouts."""
+    return activity_histogram(_ratings(spark, tables_dir))
+
+
+def film_rating_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film with timed rating lines: first and last UTC rating day and the number of lines."""
+    timed = _ratings(spark, tables_dir).where(F.col("item_id").isNotNull() & F.col("ts").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86_400)).cast("int"))
+    return timed.groupBy("item_id").agg(
+        F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(F.lit(1)).alias("n_lines")
+    )
+
+
+USER_ACTIVITY_HISTOGRAM_SQL = """
+WITH u AS (SELECT user_id, count(*) AS n FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id),
+b AS (SELECT CAST(1 AS BIGINT) << (length(bin(n)) - 1) AS bin_low, n FROM u)
+SELECT bin_low, bin_low * 2 AS bin_high, count(*) AS n_users, sum(n) AS n_lines
+FROM b GROUP BY bin_low ORDER BY bin_low
+"""
+
+FILM_RATING_SPAN_SQL = """
+SELECT item_id, min(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS first_day,
+       max(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS last_day, count(*) AS n_lines
+FROM ratings WHERE item_id IS NOT NULL AND ts IS NOT NULL GROUP BY item_id
+"""

@@ -22,11 +22,13 @@ ORDERED = {
     "top_films_named_lenient": (R.top_films_named_lenient, R.TOP_FILMS_NAMED_SQL),
     "top_films_by_mean": (R.top_films_by_mean, R.TOP_FILMS_BY_MEAN_SQL),
     "genre_rating_counts": (R.genre_rating_counts, R.GENRE_RATING_COUNTS_SQL),
+    "user_activity_histogram": (R.user_activity_histogram, R.USER_ACTIVITY_HISTOGRAM_SQL),
 }
 UNORDERED = {
     "film_titles_latest": (R.film_titles_latest, R.FILM_TITLES_LATEST_SQL),
     "film_mean_rating": (R.film_mean_rating, R.FILM_MEAN_RATING_SQL),
     "repeated_rating_lines": (R.repeated_rating_lines, R.REPEATED_RATING_LINES_SQL),
+    "film_rating_span": (R.film_rating_span, R.FILM_RATING_SPAN_SQL),
 }
 
 
@@ -112,3 +114,12 @@ def test_approx_distinct_raters_within_bound(spark, data_set):
     got = {r.item_id: r.est_raters for r in R.approx_distinct_raters(spark, folder).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[f] - u) <= max(2, 0.05 * u) for f, u in exact.items())
+
+
+def test_activity_bins_are_exact_at_powers_of_two(spark):
+    # Users made up for the test with 1, 2, 3, 4, 7 and 8 rating lines.
+    sizes = {1: 1, 2: 2, 3: 3, 4: 4, 5: 7, 6: 8}
+    users = [u for u, n in sizes.items() for _ in range(n)]
+    df = spark.createDataFrame([(pos, u, 1, 3, 0) for pos, u in enumerate(users)], RATINGS)
+    got = [tuple(r) for r in R.activity_histogram(df).collect()]
+    assert got == [(1, 2, 1, 1), (2, 4, 2, 5), (4, 8, 2, 11), (8, 16, 1, 8)]
