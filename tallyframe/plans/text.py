@@ -179,3 +179,17 @@ WORD_COUNT_SORTED_SQL = f"""
 SELECT {_ASCII_LABEL} AS word, count FROM ({_NORMALIZED_COUNTS}) WHERE {_ASCII_LABEL} <> ''
 ORDER BY count, word
 """
+
+
+def word_count_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact whitespace-token counts per book file: source, word, count."""
+    lines = _lines(spark, tables_dir)
+    tokens = lines.select("source", F.explode(whitespace_tokens(F.col("value"))).alias("word"))
+    return tokens.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+WORD_COUNT_BY_SOURCE_SQL = f"""
+SELECT source, word, count(*) AS count
+FROM (SELECT source, unnest(string_split_regex(value, '{_WS}')) AS word FROM book_lines)
+WHERE word <> '' GROUP BY source, word
+"""

@@ -65,3 +65,36 @@ SELECT station, min(value) AS min_value FROM readings WHERE kind = 'TMIN' GROUP
 READING_COUNTS_SQL = """
 SELECT count(*) AS n_rows, count(*) FILTER (WHERE contains(kind, 'TMIN')) AS n_matching FROM readings
 """
+
+
+def daily_range(readings: DataFrame) -> DataFrame:
+    """Per station and day with usable exact TMAX and TMIN readings: the highest TMAX, lowest TMIN and their gap.
+
+    Null values and the -9999 missing marker are skipped. One conditional
+    aggregate over (station, day) after a kind filter that reaches the scan.
+    """
+    usable = F.col("value").isNotNull() & (F.col("value") != F.lit(-9999.0))
+    pairs = readings.where(F.col("kind").isin("TMAX", "TMIN") & F.col("day").isNotNull())
+    per_day = pairs.groupBy("station", "day").agg(
+        F.max(F.when((F.col("kind") == "TMAX") & usable, F.col("value"))).alias("tmax"),
+        F.min(F.when((F.col("kind") == "TMIN") & usable, F.col("value"))).alias("tmin"),
+    )
+    return per_day.where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull()).select(
+        "station", "day", "tmax", "tmin", (F.col("tmax").cast("double") - F.col("tmin").cast("double")).alias("range")
+    )
+
+
+def station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperature range per station, in tenths, from exact TMAX and TMIN readings."""
+    return daily_range(_readings(spark, tables_dir))
+
+
+STATION_DAILY_RANGE_SQL = """
+WITH d AS (
+  SELECT station, day,
+         max(value) FILTER (WHERE kind = 'TMAX' AND value IS NOT NULL AND value <> -9999) AS tmax,
+         min(value) FILTER (WHERE kind = 'TMIN' AND value IS NOT NULL AND value <> -9999) AS tmin
+  FROM readings WHERE kind IN ('TMAX', 'TMIN') AND day IS NOT NULL GROUP BY station, day)
+SELECT station, day, tmax, tmin, CAST(tmax AS DOUBLE) - CAST(tmin AS DOUBLE) AS range
+FROM d WHERE tmax IS NOT NULL AND tmin IS NOT NULL
+"""

@@ -31,6 +31,7 @@ UNORDERED = {
     "min_temp_scaled": (W.min_temp_scaled, W.MIN_TEMP_SCALED_SQL),
     "min_temp_raw": (W.min_temp_raw, W.MIN_TEMP_RAW_SQL),
     "reading_counts": (W.reading_counts, W.READING_COUNTS_SQL),
+    "station_daily_range": (W.station_daily_range, W.STATION_DAILY_RANGE_SQL),
 }
 
 

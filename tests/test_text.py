@@ -45,6 +45,7 @@ UNORDERED = {
     "word_count_case_sensitive": (X.word_count_case_sensitive, X.WORD_COUNT_CASE_SENSITIVE_SQL),
     "word_count_raw": (X.word_count_raw, X.WORD_COUNT_RAW_SQL),
     "word_count_normalized": (X.word_count_normalized, X.WORD_COUNT_NORMALIZED_SQL),
+    "word_count_by_source": (X.word_count_by_source, X.WORD_COUNT_BY_SOURCE_SQL),
 }
 
 
