@@ -53,26 +53,32 @@ class SnapshotTable:
         """Ids of the batches merged so far (one small row each)."""
         return {r.batch_id for r in self._log()}
 
+    def _snapshot(self, snapshot: str | None) -> DataFrame:
+        if snapshot is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/{snapshot}")
+
+    @staticmethod
+    def _latest(log: list) -> str | None:
+        return max(log, key=lambda r: r.seq).snapshot if log else None
+
     def current(self) -> DataFrame:
         """The current snapshot; an empty frame before the first commit."""
-        log = self._log()
-        if not log:
-            return self.spark.createDataFrame([], self.schema)
-        latest = max(log, key=lambda r: r.seq)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/{latest.snapshot}")
+        return self._snapshot(self._latest(self._log()))
 
     def merge(self, batch: DataFrame, batch_id: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Merge ``batch`` with ``combine(current, batch)`` unless ``batch_id`` was applied; return the table."""
         log = self._log()
+        current = self._snapshot(self._latest(log))
         if batch_id in {r.batch_id for r in log}:
-            return self.current()
-        merged = combine(self.current(), batch).select(*[f.name for f in self.schema.fields])
+            return current
+        merged = combine(current, batch).select(*[f.name for f in self.schema.fields])
         snapshot = uuid.uuid4().hex
         merged.write.parquet(f"{self.path}/snapshots/{snapshot}")
         seq = max((r.seq for r in log), default=0) + 1
         entry = self.spark.createDataFrame([(seq, batch_id, snapshot)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
-        return self.current()
+        return self._snapshot(snapshot)
 
 
 def keep_latest(key: str, order: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

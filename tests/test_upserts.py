@@ -48,3 +48,15 @@ def test_whole_table_in_batches_matches_sql(spark, tmp_path):
         U.merge_purchase_batch(table, half, f"half-{i}")
     out = U.merge_purchase_batch(table, halves[0], "half-0")
     assert_rows_match(out.collect(), duck_rows(folder, U.SPEND_TOTALS_UPSERT_SQL))
+
+
+def test_unreferenced_snapshot_is_ignored(spark, tmp_path):
+    table = U.totals_table(spark, str(tmp_path / "totals"))
+    # Purchases made up for the test.
+    batch = spark.createDataFrame([(1, 1, 2.0), (2, 2, 3.0)], PURCHASES)
+    U.merge_purchase_batch(table, batch, "one")
+    # A merge that died after writing its snapshot but before its log row.
+    spark.createDataFrame([(1, 99.0, 9)], U.TOTALS_SCHEMA).write.parquet(str(tmp_path / "totals" / "snapshots" / "orphan"))
+    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 2.0, 1), (2, 3.0, 1)]
+    out = U.merge_purchase_batch(table, batch, "two")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 4.0, 2), (2, 6.0, 2)]
