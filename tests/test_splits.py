@@ -101,3 +101,20 @@ def test_split_files_are_sorted(spark):
             rows.extend(line.rstrip("\n").split("\t") for line in fh)
     keys = [(u == "", int(u or 0), i == "", int(i or 0)) for u, i, *_ in rows]
     assert keys == sorted(keys) and len(rows) > 0
+
+
+def test_hot_user_is_spread_over_buckets(spark):
+    from tallyframe.operators.position import BUCKET, occurrences_in, order_buckets
+
+    # Ratings made up for the test: user 7 owns a third of 3,000 lines.
+    rows = [(pos, 7 if pos % 3 == 0 else pos % 50, pos % 90, 4, pos) for pos in range(3000)]
+    df = spark.createDataFrame(rows, "rating_pos long, user_id long, item_id long, rating int, ts long")
+    buckets = order_buckets(df, "rating_pos", rows_per_bucket=250)
+    assert buckets.n_buckets >= 10
+    biggest = buckets.frame.groupBy("user_id", BUCKET).count().agg(F.max("count")).first()[0]
+    assert biggest <= 250 * 1.5
+    got = {r.rating_pos: r.occurrence for r in occurrences_in(buckets, "user_id").frame.collect()}
+    seen = {}
+    for pos, user, *_ in rows:
+        seen[user] = seen.get(user, 0) + 1
+        assert got[pos] == seen[user]
