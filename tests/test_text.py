@@ -133,3 +133,27 @@ def test_token_count_agrees_with_split(spark):
     got = df.select(whitespace_token_count(F.col("value")).alias("n"), has_whitespace_token(F.col("value")).alias("h")).collect()
     assert [r.n for r in got] == [len(ws_tokens(v)) for v in rows]
     assert [r.h for r in got] == [bool(ws_tokens(v)) for v in rows]
+
+
+def _book(spark, tmp_path, rows, name):
+    folder = tmp_path / name
+    spark.createDataFrame([(i, "book", i + 1, v) for i, v in enumerate(rows)],
+                          "line_id long, source string, line_no int, value string") \
+        .write.parquet(str(folder / "book_lines.parquet"))
+    return str(folder)
+
+
+def test_frequent_threshold_is_strictly_more_than_ten(spark, tmp_path):
+    lines = ["The cat, the hat.", "", "café caf 東京"]
+    ten = X.word_count_frequent(spark, _book(spark, tmp_path, lines * 10, "ten")).collect()
+    assert ten == []
+    eleven = [(r.word, r["count"]) for r in X.word_count_frequent(spark, _book(spark, tmp_path, lines * 11, "eleven")).collect()]
+    assert sorted(eleven) == sorted([("", 11), ("The", 11), ("caf", 11), ("caf", 11), ("cat,", 11), ("hat.", 11), ("the", 11)])
+
+
+def test_normalized_counts_small(spark, tmp_path):
+    f = _book(spark, tmp_path, ["The cat, the hat.", "", "café caf 東京"], "small")
+    got = sorted((r.word, r["count"]) for r in X.word_count_normalized(spark, f).collect())
+    assert got == [("caf", 1), ("caf", 1), ("cat", 1), ("hat", 1), ("the", 2)]
+    ordered = [(r.word, r["count"]) for r in X.word_count_sorted(spark, f).collect()]
+    assert ordered[-1] == ("the", 2) and sorted(ordered) == got
