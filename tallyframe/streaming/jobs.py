@@ -98,10 +98,17 @@ def node_degree_aggregate(adjacency: DataFrame) -> DataFrame:
 # --- jobs over a data set folder ----------------------------------------------
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream: one per core the cluster offers."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _run(spark: SparkSession, tables_dir: str, table: str, aggregate, keys: list[str], label: str) -> DataFrame:
-    source = read_file_stream(spark, tables_dir, SCHEMAS[table], file_glob=f"{table}.parquet")
+    source = read_file_stream(
+        spark, tables_dir, SCHEMAS[table], file_glob=f"{table}.parquet", state_partitions=default_state_partitions(spark)
+    )
     work = fresh_dir(spark, label)
-    return run_to_completion(aggregate(source), f"{work}/table", f"{work}/checkpoint", keys)
+    return run_to_completion(spark, aggregate(source), f"{work}/table", f"{work}/checkpoint", keys)
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,8 +31,19 @@ def read_file_stream(
     schema: T.StructType,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """New Parquet files arriving in ``folder`` (matching ``file_glob``) as a streaming frame."""
+    """New Parquet files arriving in ``folder`` (matching ``file_glob``) as a streaming frame.
+
+    A stateful query keeps as many state partitions as the shuffle partition
+    setting it starts with, for the life of its checkpoint. ``state_partitions``
+    fixes that number for this stream only: the stream is built in a new
+    session (same cluster, own SQL settings), so the caller's settings stay
+    as they are. ``None`` keeps the caller's setting.
+    """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -74,12 +85,11 @@ def read_update_log(spark: SparkSession, table_path: str, schema: T.StructType,
 
 
 def run_to_completion(
-    aggregated: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str]
+    spark: SparkSession, aggregated: DataFrame, table_path: str, checkpoint: str, keys: Sequence[str]
 ) -> DataFrame:
-    """Process all available input into the update log, then return the current result."""
+    """Process all available input into the update log, then return the current result read with ``spark``."""
     query = start_update_log(aggregated, table_path, checkpoint, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    spark = aggregated.sparkSession
     return read_update_log(spark, table_path, aggregated.schema, keys)
