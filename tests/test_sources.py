@@ -60,3 +60,11 @@ def test_text_lines_blank_and_repeated(spark, tmp_path):
     (tmp_path / "t" / "dups.txt").write_text("a\n\na\nb", encoding="utf-8")
     got = sorted(tuple(r) for r in read_text_lines(spark, str(tmp_path / "t")).collect())
     assert got == [("dups.txt", 1, "a"), ("dups.txt", 2, ""), ("dups.txt", 3, "a"), ("dups.txt", 4, "b")]
+
+
+def test_space_separated_names_keep_quoted_words(spark, tmp_path):
+    # Node names made up for the test: quoted, unquoted multi-word, and a slash.
+    (tmp_path / "names").mkdir()
+    (tmp_path / "names" / "names.txt").write_text('1 "RED FOX"\n2 JAY BIRD\n3 OWL/2\n', encoding="utf-8")
+    rows = read_delimited(spark, str(tmp_path / "names"), "id long, name string", sep=" ").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "RED FOX"), (2, "JAY"), (3, "OWL/2")]
