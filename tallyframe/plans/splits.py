@@ -14,7 +14,9 @@ file nor a whole hot user ever lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.position import (
@@ -108,26 +110,32 @@ def kfold_fold_sizes(spark: SparkSession, tables_dir: str, k: int = K_FOLDS) ->
 # --- per-user holdout ---------------------------------------------------------
 
 
-def holdout(
-    ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int | None = HOLDOUT_CAP
-) -> DataFrame:
-    """Add ``split``: a user's occurrences ``start``..``stop`` are test until ``max_test`` test rows.
+def holdout_splits(ratings: DataFrame, specs: Mapping[str, tuple[int, int, int | None]]) -> DataFrame:
+    """Add a ``split_<name>`` column per holdout ``name: (start, stop, max_test)``.
 
-    The cap counts eligible rows in file order; ``None`` or a value below 1
-    means no cap. Rows with a null user are always train.
+    A user's occurrences ``start``..``stop`` are test until ``max_test`` test
+    rows (eligible rows counted in file order); ``None`` or a value below 1
+    means no cap. Rows with a null user are always train. All holdouts share
+    one bucketing, one occurrence numbering and one running-count window.
     """
-    # One bucketing of rating_pos serves both numberings.
     occ = occurrences_in(order_buckets(ratings, "rating_pos"), "user_id", out_col="__occ")
-    eligible: Column = F.coalesce(F.col("__occ").between(start, stop), F.lit(False))
-    if max_test is None or max_test < 1:
-        test = eligible
-        out = occ.frame
+    eligible = {n: F.coalesce(F.col("__occ").between(a, b), F.lit(False)) for n, (a, b, _) in specs.items()}
+    capped = {n: cap for n, (_, _, cap) in specs.items() if cap is not None and cap >= 1}
+    if capped:
+        out = running_sums_in(occ, {f"__rank_{n}": eligible[n].cast("int") for n in capped}).frame
     else:
-        out = running_sums_in(occ, {"__eligible_rank": eligible.cast("int")}).frame
-        test = eligible & (F.col("__eligible_rank") <= max_test)
-    return out.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop(
-        "__occ", "__eligible_rank", BUCKET
-    )
+        out = occ.frame
+    for n in specs:
+        test = eligible[n] & (F.col(f"__rank_{n}") <= capped[n]) if n in capped else eligible[n]
+        out = out.withColumn(f"split_{n}", F.when(test, F.lit("test")).otherwise(F.lit("train")))
+    return out.drop("__occ", BUCKET, *[f"__rank_{n}" for n in capped])
+
+
+def holdout(
+    ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int | None = HOLDOUT_CAP
+) -> DataFrame:
+    """Add ``split``: a user's occurrences ``start``..``stop`` are test until ``max_test`` test rows."""
+    return holdout_splits(ratings, {"one": (start, stop, max_test)}).withColumnRenamed("split_one", "split")
 
 
 def holdout_split_ua(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,16 +160,33 @@ HOLDOUT_FILE_SCHEMA = "user_id long, item_id long, rating int, ts long, holdout
 
 
 def write_kfold(ratings: DataFrame, path: str, k: int = K_FOLDS) -> None:
-    """Write each fold's train and test rows as sorted, headerless TSV under ``fold=i/split=s``."""
-    write_sorted_delimited(kfold(ratings, k), path, ["fold", "split"], ["user_id", "item_id"], FILE_FIELDS)
+    """Write each fold's train and test rows as sorted, headerless TSV under ``fold=i/split=s``.
+
+    The n rows (with their block) are range-shuffled once; the k copies are
+    made inside each task.
+    """
+    write_sorted_delimited(
+        with_blocks(ratings, k), path, ["fold", "split"], ["user_id", "item_id"], FILE_FIELDS,
+        expand=lambda rows: fold_rows(rows, k),
+    )
+
+
+HOLDOUTS = {"ua": (1, 10, HOLDOUT_CAP), "ub": (11, 20, HOLDOUT_CAP)}
 
 
 def write_holdouts(ratings: DataFrame, path: str) -> None:
-    """Write the 'ua' (occurrences 1-10) and 'ub' (11-20) holdouts under ``holdout=h/split=s``."""
-    ua = holdout(ratings, 1, 10, HOLDOUT_CAP).withColumn("holdout", F.lit("ua"))
-    ub = holdout(ratings, 11, 20, HOLDOUT_CAP).withColumn("holdout", F.lit("ub"))
-    both = ua.unionByName(ub)
-    write_sorted_delimited(both, path, ["holdout", "split"], ["user_id", "item_id"], FILE_FIELDS)
+    """Write the 'ua' (occurrences 1-10) and 'ub' (11-20) holdouts under ``holdout=h/split=s``.
+
+    Both splits are computed side by side on the n rows, which are
+    range-shuffled once and written twice, once per holdout.
+    """
+    both = holdout_splits(ratings, HOLDOUTS)
+
+    def per_holdout(rows: DataFrame) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(n).alias("holdout"), F.col(f"split_{n}").alias("split")) for n in HOLDOUTS])
+        return rows.withColumn("__h", F.explode(pairs)).select("*", "__h.holdout", "__h.split")
+
+    write_sorted_delimited(both, path, ["holdout", "split"], ["user_id", "item_id"], FILE_FIELDS, expand=per_holdout)
 
 
 def write_kfold_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,15 +2,20 @@
 
 ``write_sorted_delimited`` writes one folder per value of the partition
 columns, each holding headerless delimited text sorted by the sort columns.
-The sort is one range-partitioned ``orderBy``: every task writes a contiguous
-key range, so the part files of a folder, taken in name order, are sorted
-and no task ever holds a whole folder. A hot key is split across tasks by the
-columns after it.
+Rows are range-partitioned on the sort columns only, then sorted inside each
+task by (partition columns, sort columns): every task writes one contiguous
+key range into every folder, so the part files of a folder, taken in name
+order, are sorted, and no task ever holds a whole folder. A hot key is split
+across tasks by the columns after it.
+
+``expand`` turns each shuffled row into its output rows inside the task
+(after the range shuffle), so a job that writes every input row k times
+(k folds) shuffles n rows, not k * n.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -24,16 +29,21 @@ def write_sorted_delimited(
     sort_cols: Sequence[str],
     fields: Sequence[str],
     sep: str = "\t",
+    expand: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write ``fields`` as headerless ``sep``-separated text, one folder per partition value.
 
     Rows are sorted by ``sort_cols`` ascending with nulls last; nulls are
-    written as empty fields.
+    written as empty fields. ``expand``, if given, maps the range-partitioned
+    input to the rows to write (it must keep ``sort_cols`` and add the
+    partition columns), and runs without a further shuffle.
     """
-    order = [F.col(c).asc() for c in partition_cols] + [F.col(c).asc_nulls_last() for c in sort_cols]
+    by_key = [F.col(c).asc_nulls_last() for c in sort_cols]
+    ranged = df.repartitionByRange(*by_key)
+    rows = expand(ranged) if expand is not None else ranged
     (
-        df.select(*partition_cols, *fields)
-        .orderBy(*order)
+        rows.select(*partition_cols, *fields)
+        .sortWithinPartitions(*[F.col(c).asc() for c in partition_cols], *by_key)
         .write.partitionBy(*partition_cols)
         .option("sep", sep)
         .option("header", "false")
