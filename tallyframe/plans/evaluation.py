@@ -196,7 +196,7 @@ def recommender_fold_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bias_model_fold_errors(_ratings(spark, tables_dir))
 
 
-# Reference SQL.
+# Result SQL (DuckDB).
 _USABLE = "item_id IS NOT NULL AND user_id IS NOT NULL AND rating BETWEEN 1 AND 5"
 
 FOLD_ITEM_MEAN_RMSE_SQL = f"""

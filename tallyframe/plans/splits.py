@@ -203,7 +203,7 @@ def write_holdout_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_delimited(spark, path, HOLDOUT_FILE_SCHEMA).select("holdout", "split", *FILE_FIELDS)
 
 
-# Reference SQL.
+# Result SQL (DuckDB).
 _POS = "(row_number() OVER (ORDER BY rating_pos) - 1)"
 _OCC = "CASE WHEN user_id IS NOT NULL THEN row_number() OVER (PARTITION BY user_id ORDER BY rating_pos) END"
 

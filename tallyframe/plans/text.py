@@ -121,7 +121,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_most_frequent(tokens, "word", APPROX_TOP_WORDS, "est_count")
 
 
-# Reference SQL. The whitespace class and the ASCII word class are spelled in
+# Result SQL (DuckDB). The whitespace class and the ASCII word class are spelled in
 # RE2 syntax for DuckDB; the Java patterns above are the same sets.
 _WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
 _WS_TOKENS = f"""

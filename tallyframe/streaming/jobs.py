@@ -192,7 +192,7 @@ def ratings_restart_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["ratings"]).parquet(f"{work}/table")
 
 
-# Reference SQL: the final result of each stream equals these batch answers.
+# Result SQL (DuckDB): the final result of each stream equals these batch answers.
 STREAM_FILM_COUNTS_SQL = "SELECT item_id, count(*) AS count FROM ratings WHERE item_id IS NOT NULL GROUP BY item_id"
 
 STREAM_DAILY_FILM_COUNTS_SQL = """

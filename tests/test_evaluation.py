@@ -1,4 +1,4 @@
-"""Evaluation jobs against DuckDB reference SQL and a plain-Python bias model."""
+"""Evaluation jobs against DuckDB SQL stating their results and a plain-Python bias model."""
 
 from __future__ import annotations
 

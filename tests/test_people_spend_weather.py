@@ -1,4 +1,4 @@
-"""People, spend and weather reports against DuckDB reference SQL, plus hand-built cases."""
+"""People, spend and weather reports against DuckDB SQL stating their results, plus hand-built cases."""
 
 from __future__ import annotations
 

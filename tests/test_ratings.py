@@ -1,4 +1,4 @@
-"""Rating reports against DuckDB reference SQL, plus small hand-built cases."""
+"""Rating reports against DuckDB SQL stating their results, plus small hand-built cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Positions, k-fold and holdout splits against DuckDB reference SQL.
+"""Positions, k-fold and holdout splits against DuckDB SQL stating their results.
 
 The multi-bucket code paths only switch on above two million rows, so the
 tests also force small buckets to run them on small data.

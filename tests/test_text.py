@@ -1,4 +1,4 @@
-"""Word counts against DuckDB reference SQL and against a plain-Python brute force."""
+"""Word counts against DuckDB SQL stating their results and against a plain-Python brute force."""
 
 from __future__ import annotations
 
