@@ -10,10 +10,17 @@ Restarts are safe: the checkpoint records which batches were committed, and a
 batch that ran but was not committed is replayed with the same id and the
 same content, so its rows duplicate exactly and collapse on read. Nothing is
 ever overwritten or deleted.
+
+A long-running stream's log grows with every micro-batch. ``compact_update_log``
+writes the latest row per key up to batch M into ``<table>.compacted/upto=M``;
+readers then take the newest compaction plus only the log partitions after
+M (partition pruning on ``batch_id``), so a read costs the key count plus the
+recent batches, not the whole history.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -71,6 +78,20 @@ def start_update_log(
     return writer.start()
 
 
+def _compactions_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}.compacted"
+
+
+def _latest_compaction(spark: SparkSession, table_path: str, full: T.StructType) -> int | None:
+    """The highest batch id folded into a compaction, from the folder names alone."""
+    try:
+        files = spark.read.schema(full).parquet(_compactions_path(table_path)).inputFiles()
+    except AnalysisException:
+        return None
+    found = [int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))]
+    return max(found) if found else None
+
+
 def read_update_log(spark: SparkSession, table_path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The current result of an update-log table: per key (nulls included), its latest row."""
     values = [f.name for f in schema.fields if f.name not in keys]
@@ -80,8 +101,43 @@ def read_update_log(spark: SparkSession, table_path: str, schema: T.StructType,
     except AnalysisException:
         # No micro-batch has written yet: the result is empty.
         log = spark.createDataFrame([], full)
+    upto = _latest_compaction(spark, table_path, full)
+    if upto is not None:
+        compacted = spark.read.schema(full).parquet(f"{_compactions_path(table_path)}/upto={upto}")
+        log = compacted.unionByName(log.where(F.col(BATCH_ID) > upto))
+    latest = F.max(F.struct(F.col(BATCH_ID), *[F.col(v) for v in values])).alias("__latest")
+    return log.groupBy(*keys).agg(latest).select(
+        *keys, *[F.col(f"__latest.{v}").alias(v) for v in values]
+    )
+
+
+def compact_update_log(spark: SparkSession, table_path: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
+    """Fold the log up to its newest batch into one row per key; return that batch id (None if empty).
+
+    Safe while the stream runs: batches written later have higher ids and
+    are still read from the log.
+    """
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
+    try:
+        log = spark.read.schema(full).parquet(table_path)
+    except AnalysisException:
+        return None
+    newest = log.agg(F.max(BATCH_ID)).first()[0]
+    if newest is None:
+        return None
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest_ids = log.where(F.col(BATCH_ID) <= newest)
+    upto = _latest_compaction(spark, table_path, full)
+    if upto is not None:
+        latest_ids = spark.read.schema(full).parquet(f"{_compactions_path(table_path)}/upto={upto}").unionByName(
+            latest_ids.where(F.col(BATCH_ID) > upto)
+        )
     latest = F.max(F.struct(F.col(BATCH_ID), *[F.col(v) for v in values])).alias("__latest")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__latest.{v}").alias(v) for v in values])
+    folded = latest_ids.groupBy(*keys).agg(latest).select(
+        *keys, *[F.col(f"__latest.{v}").alias(v) for v in values], F.col(f"__latest.{BATCH_ID}").alias(BATCH_ID)
+    )
+    folded.write.parquet(f"{_compactions_path(table_path)}/upto={newest}")
+    return newest
 
 
 def run_to_completion(

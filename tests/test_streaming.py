@@ -111,3 +111,32 @@ def test_stream_over_empty_input_gives_empty_result(spark, tmp_path):
     start_update_log(aggregated, str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
     out = read_update_log(spark, str(tmp_path / "table"), aggregated.schema, ["item_id"])
     assert out.count() == 0 and out.columns == ["item_id", "count"]
+
+
+def test_compaction_keeps_results_and_later_batches(spark, tmp_path):
+    from tallyframe.streaming.running import compact_update_log
+
+    files = _landing_files(spark, tmp_path)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+
+    def run():
+        source = read_file_stream(spark, str(landing), SCHEMAS["ratings"], max_files_per_trigger=1)
+        aggregated = J.film_count_aggregate(source)
+        start_update_log(aggregated, table, checkpoint).awaitTermination()
+        return aggregated.schema
+
+    for f in files[:3]:
+        shutil.copy(f, landing)
+    schema = run()
+    before = sorted(tuple(r) for r in read_update_log(spark, table, schema, ["item_id"]).collect())
+    upto = compact_update_log(spark, table, schema, ["item_id"])
+    assert upto is not None and upto >= 2
+    assert sorted(tuple(r) for r in read_update_log(spark, table, schema, ["item_id"]).collect()) == before
+    for f in files[3:]:
+        shutil.copy(f, landing)
+    run()
+    assert compact_update_log(spark, table, schema, ["item_id"]) > upto
+    got = read_update_log(spark, table, schema, ["item_id"]).collect()
+    assert_rows_match(got, duck_rows(data_dir("sf0.01"), J.STREAM_FILM_COUNTS_SQL))
