@@ -1,19 +1,21 @@
-"""Keyed merges of batches into a stored table (copy-on-write snapshots).
+"""Keyed merges of batches into a stored table (copy-on-write, per key bucket).
 
 Without a table format that supports ``MERGE`` (Delta Lake, Iceberg), a
-keyed upsert is a rewrite: read the current snapshot, combine it with the
-batch, and write a new snapshot. Layout under the table path:
-
-* ``snapshots/<id>/``: one Parquet snapshot per commit, never modified;
-* ``log/``: an append-only Parquet log, one row per applied batch
-  (``seq``, ``batch_id``, ``snapshot``).
-
-A snapshot becomes current only when its log row is written, after the data,
-so a job that dies mid-write leaves an unreferenced folder and the table as
-it was. A batch whose id is already in the log is skipped, which makes
-re-applying a batch harmless even for additive merges. Old snapshots stay
-until an operator removes them; nothing here deletes files. One writer at a
-time per table.
+keyed upsert is a rewrite. To keep a merge's cost proportional to its batch,
+not to the table, keys are hashed into a fixed number of buckets and a merge
+rewrites only the buckets its batch touches. Layout under the table path:
+
+* ``snapshots/<id>/key_bucket=<b>/``: the rows of bucket b as written by
+  commit ``<id>``, never modified;
+* ``log/``: an append-only Parquet log, one row per (applied batch, touched
+  bucket): ``seq``, ``batch_id``, ``bucket``, ``snapshot``.
+
+The current table is, per bucket, the snapshot of its latest log row. A
+commit's log rows are written in one file after its data, so a job that dies
+mid-write leaves an unreferenced folder and the table as it was. A batch
+whose id is already in the log is skipped, which makes re-applying a batch
+harmless even for additive merges. Old snapshots stay until an operator
+removes them; nothing here deletes files. One writer at a time per table.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,18 +32,29 @@ LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("batch_id", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
         T.StructField("snapshot", T.StringType()),
     ]
 )
+BUCKET_COL = "key_bucket"
+# Size the bucket count so a bucket holds about a task's worth of data (say
+# 0.5-1 GB); a merge then rewrites only the buckets its keys fall into.
+DEFAULT_BUCKETS = 16
 
 
 class SnapshotTable:
-    """A keyed table stored as snapshots plus a commit log (see module docstring)."""
+    """A keyed table stored as per-bucket snapshots plus a commit log (see module docstring)."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self) -> Column:
+        """The bucket of each row's key (stable across runs and machines)."""
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def _log(self) -> list:
         try:
@@ -50,35 +63,54 @@ class SnapshotTable:
             return []
 
     def applied_batches(self) -> set[str]:
-        """Ids of the batches merged so far (one small row each)."""
+        """Ids of the batches merged so far (one small row per touched bucket)."""
         return {r.batch_id for r in self._log()}
 
-    def _snapshot(self, snapshot: str | None) -> DataFrame:
-        if snapshot is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/{snapshot}")
-
     @staticmethod
-    def _latest(log: list) -> str | None:
-        return max(log, key=lambda r: r.seq).snapshot if log else None
+    def _latest(log: list) -> dict[int, str]:
+        """Per bucket, the snapshot of its latest commit."""
+        latest: dict[int, tuple[int, str]] = {}
+        for r in log:
+            if r.snapshot is not None and (r.bucket not in latest or r.seq > latest[r.bucket][0]):
+                latest[r.bucket] = (r.seq, r.snapshot)
+        return {b: snap for b, (_, snap) in latest.items()}
+
+    def _read(self, parts: dict[int, str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/snapshots/{snap}/{BUCKET_COL}={b}" for b, snap in sorted(parts.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def current(self) -> DataFrame:
-        """The current snapshot; an empty frame before the first commit."""
-        return self._snapshot(self._latest(self._log()))
+        """The current table; an empty frame before the first commit."""
+        return self._read(self._latest(self._log()))
 
     def merge(self, batch: DataFrame, batch_id: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Merge ``batch`` with ``combine(current, batch)`` unless ``batch_id`` was applied; return the table."""
+        """Merge ``batch`` with ``combine(current, batch)`` unless ``batch_id`` was applied; return the table.
+
+        Only the buckets holding the batch's keys are read and rewritten.
+        """
         log = self._log()
-        current = self._snapshot(self._latest(log))
+        latest = self._latest(log)
         if batch_id in {r.batch_id for r in log}:
-            return current
-        merged = combine(current, batch).select(*[f.name for f in self.schema.fields])
-        snapshot = uuid.uuid4().hex
-        merged.write.parquet(f"{self.path}/snapshots/{snapshot}")
+            return self._read(latest)
+        # At most ``buckets`` small integers reach the driver.
+        touched = sorted(r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect())
         seq = max((r.seq for r in log), default=0) + 1
-        entry = self.spark.createDataFrame([(seq, batch_id, snapshot)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
-        return self._snapshot(snapshot)
+        if not touched:
+            entries = [(seq, batch_id, -1, None)]
+        else:
+            before = self._read({b: latest[b] for b in touched if b in latest})
+            merged = combine(before, batch).select(*[f.name for f in self.schema.fields])
+            snapshot = uuid.uuid4().hex
+            # One shuffle groups each bucket's rows, so a bucket becomes one file
+            # (or a few), not one per task.
+            bucketed = merged.withColumn(BUCKET_COL, self.bucket_of()).repartition(BUCKET_COL)
+            bucketed.write.partitionBy(BUCKET_COL).parquet(f"{self.path}/snapshots/{snapshot}")
+            entries = [(seq, batch_id, b, snapshot) for b in touched]
+            latest.update({b: snapshot for b in touched})
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        return self._read(latest)
 
 
 def keep_latest(key: str, order: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

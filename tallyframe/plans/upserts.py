@@ -8,8 +8,9 @@
   added to the stored totals; the commit log makes re-applying a batch a
   no-op.
 
-Both rewrite the table as a new snapshot per batch (``SnapshotTable``); the
-per-key combine is one grouped aggregate over current rows plus batch rows.
+Both rewrite, per batch, only the key buckets the batch touches
+(``SnapshotTable``); the per-key combine is one grouped aggregate over those
+buckets' current rows plus the batch rows.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ TOTALS_SCHEMA = T.StructType(
 
 def titles_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The stored film titles table at ``path`` (item_id, title_pos, title, released, genre_flags)."""
-    return SnapshotTable(spark, path, TITLES_SCHEMA)
+    return SnapshotTable(spark, path, TITLES_SCHEMA, key="item_id")
 
 
 def merge_title_batch(table: SnapshotTable, batch: DataFrame, batch_id: str) -> DataFrame:
@@ -45,7 +46,7 @@ def merge_title_batch(table: SnapshotTable, batch: DataFrame, batch_id: str) ->
 
 def totals_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The stored per-customer totals table at ``path`` (customer_id, total, n_rows)."""
-    return SnapshotTable(spark, path, TOTALS_SCHEMA)
+    return SnapshotTable(spark, path, TOTALS_SCHEMA, key="customer_id")
 
 
 def batch_totals(purchases: DataFrame) -> DataFrame:

@@ -56,7 +56,25 @@ def test_unreferenced_snapshot_is_ignored(spark, tmp_path):
     batch = spark.createDataFrame([(1, 1, 2.0), (2, 2, 3.0)], PURCHASES)
     U.merge_purchase_batch(table, batch, "one")
     # A merge that died after writing its snapshot but before its log row.
-    spark.createDataFrame([(1, 99.0, 9)], U.TOTALS_SCHEMA).write.parquet(str(tmp_path / "totals" / "snapshots" / "orphan"))
+    orphan = tmp_path / "totals" / "snapshots" / "orphan"
+    spark.createDataFrame([(1, 99.0, 9, 0)], "customer_id long, total double, n_rows long, key_bucket int") \
+        .write.partitionBy("key_bucket").parquet(str(orphan))
     assert sorted(tuple(r) for r in table.current().collect()) == [(1, 2.0, 1), (2, 3.0, 1)]
     out = U.merge_purchase_batch(table, batch, "two")
     assert sorted(tuple(r) for r in out.collect()) == [(1, 4.0, 2), (2, 6.0, 2)]
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    from tallyframe.operators.merge import SnapshotTable
+
+    table = SnapshotTable(spark, str(tmp_path / "t"), U.TOTALS_SCHEMA, key="customer_id", buckets=8)
+    # Purchases made up for the test: many customers, then a batch for one of them.
+    first = spark.createDataFrame([(c, 1, float(c)) for c in range(200)], PURCHASES)
+    U.merge_purchase_batch(table, first, "all")
+    second = spark.createDataFrame([(5, 2, 1.5)], PURCHASES)
+    out = U.merge_purchase_batch(table, second, "one")
+    log = spark.read.parquet(str(tmp_path / "t" / "log")).collect()
+    assert len([r for r in log if r.batch_id == "one"]) == 1
+    assert len([r for r in log if r.batch_id == "all"]) == 8
+    got = {r.customer_id: (r.total, r.n_rows) for r in out.collect()}
+    assert len(got) == 200 and got[5] == (6.5, 2) and got[6] == (6.0, 1)
