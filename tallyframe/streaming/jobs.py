@@ -8,7 +8,9 @@ return the final result, which equals the batch report.
 Per-key state lives in Spark's checkpointed state store, partitioned by key;
 the hot keys of the data (film 50, customer 44, the hot stations and words)
 are single state rows, updated once per micro-batch after a map-side partial
-aggregate, so they cost no more than any other key.
+aggregate, so they cost no more than any other key. The number of state
+partitions is fixed when a checkpoint is first used; these jobs set it to the
+cluster's core count for their own stream, leaving the caller's settings alone.
 """
 
 from __future__ import annotations
