@@ -56,24 +56,37 @@ class SnapshotTable:
         """The bucket of each row's key (stable across runs and machines)."""
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def _log(self) -> list:
+    def _log_frame(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log").collect()
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
         except AnalysisException:
-            return []
+            return None
+
+    def _state(self, batch_id: str | None = None) -> tuple[bool, dict[int, str], int]:
+        """(batch applied?, latest snapshot per bucket, highest seq) from one aggregate over the log.
+
+        At most one row per bucket reaches the driver, however long the log.
+        """
+        log = self._log_frame()
+        if log is None:
+            return False, {}, 0
+        rows = (
+            log.groupBy("bucket")
+            .agg(
+                F.max(F.when(F.col("snapshot").isNotNull(), F.struct("seq", "snapshot"))).alias("latest"),
+                F.max("seq").alias("seq"),
+                F.max((F.col("batch_id") == F.lit(batch_id)).cast("int")).alias("applied"),
+            )
+            .collect()
+        )
+        applied = any(r.applied == 1 for r in rows)
+        latest = {r.bucket: r.latest.snapshot for r in rows if r.latest is not None}
+        return applied, latest, max((r.seq for r in rows), default=0)
 
     def applied_batches(self) -> set[str]:
-        """Ids of the batches merged so far (one small row per touched bucket)."""
-        return {r.batch_id for r in self._log()}
-
-    @staticmethod
-    def _latest(log: list) -> dict[int, str]:
-        """Per bucket, the snapshot of its latest commit."""
-        latest: dict[int, tuple[int, str]] = {}
-        for r in log:
-            if r.snapshot is not None and (r.bucket not in latest or r.seq > latest[r.bucket][0]):
-                latest[r.bucket] = (r.seq, r.snapshot)
-        return {b: snap for b, (_, snap) in latest.items()}
+        """Ids of the batches merged so far (for inspection; reads the whole log)."""
+        log = self._log_frame()
+        return set() if log is None else {r.batch_id for r in log.select("batch_id").distinct().collect()}
 
     def _read(self, parts: dict[int, str]) -> DataFrame:
         if not parts:
@@ -83,20 +96,19 @@ class SnapshotTable:
 
     def current(self) -> DataFrame:
         """The current table; an empty frame before the first commit."""
-        return self._read(self._latest(self._log()))
+        return self._read(self._state()[1])
 
     def merge(self, batch: DataFrame, batch_id: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Merge ``batch`` with ``combine(current, batch)`` unless ``batch_id`` was applied; return the table.
 
         Only the buckets holding the batch's keys are read and rewritten.
         """
-        log = self._log()
-        latest = self._latest(log)
-        if batch_id in {r.batch_id for r in log}:
+        applied, latest, last_seq = self._state(batch_id)
+        if applied:
             return self._read(latest)
         # At most ``buckets`` small integers reach the driver.
         touched = sorted(r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect())
-        seq = max((r.seq for r in log), default=0) + 1
+        seq = last_seq + 1
         if not touched:
             entries = [(seq, batch_id, -1, None)]
         else:
