@@ -9,21 +9,13 @@ from tallyframe.plans import evaluation, graph, people, ratings, splits, spend,
 from conftest import data_dir
 
 BATCH_JOBS = {
-    "rating_histogram": ratings.rating_histogram,
-    "top_films_named": ratings.top_films_named,
-    "top_films_by_mean": ratings.top_films_by_mean,
-    "approx_top_films": ratings.approx_top_films,
-    "approx_distinct_raters": ratings.approx_distinct_raters,
-    "friends_mean_rounded": people.friends_mean_rounded,
-    "spend_report_lines": spend.spend_report_lines,
-    "min_temp_scaled": weather.min_temp_scaled,
-    "word_count_normalized": text.word_count_normalized,
-    "token_preview": text.token_preview,
-    "node_neighbors": graph.node_neighbors,
-    "most_connected": graph.most_connected,
-    "holdout_split_ua": splits.holdout_split_ua,
-    "kfold_split": splits.kfold_split,
-    "recommender_fold_eval": evaluation.recommender_fold_eval,
+    name: job
+    for module in (ratings, people, spend, weather, text, graph, splits, evaluation)
+    for name, job in vars(module).items()
+    if callable(job)
+    and getattr(job, "__module__", "") == module.__name__
+    and not name.startswith("_")
+    and job.__code__.co_varnames[:2] == ("spark", "tables_dir")
 }
 
 TOP_K_JOBS = {
@@ -41,6 +33,10 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_enough_jobs_checked():
+    assert len(BATCH_JOBS) > 50
+
+
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS))
 def test_no_python_evaluation(spark, name):
     plan = plan_text(BATCH_JOBS[name](spark, data_dir("sf0.01")))
