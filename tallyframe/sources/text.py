@@ -3,11 +3,16 @@
 A file scan yields rows but no line numbers, and a large file is read as
 several splits by different tasks. ``with_line_numbers`` tags each row at the
 scan with its file, the byte offset where its split starts (``_metadata``)
-and a ``monotonically_increasing_id`` that grows with the row's place inside
-the split. Rows are numbered within each (file, split), and each split's
-offset is the number of rows in the earlier splits of the same file: a
-per-file prefix sum over a table with one row per split, so no task ever
-holds a whole file.
+and a ``monotonically_increasing_id``. Inside one task the id grows by one
+per row, and a split's rows are read in one run, so within a split
+``line_no = id + shift``, where a split's shift is (lines in the earlier
+splits of its file) - (its first id) + 1.
+
+The shifts form a table with one row per split. When the number of splits is
+known to be small (at most input files + scan partitions, counted on the
+driver without a job), that table is broadcast and the lines are numbered
+where they were read, without moving them; otherwise Catalyst joins it the
+ordinary way. No task ever holds a whole file.
 """
 
 from __future__ import annotations
@@ -15,8 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Split tables up to this many rows (about 12 MB) are broadcast.
+BROADCAST_SPLITS = 100_000
+
 
-def with_line_numbers(scan: DataFrame) -> DataFrame:
+def with_line_numbers(scan: DataFrame, broadcast_splits: int = BROADCAST_SPLITS) -> DataFrame:
     """Add ``source`` (file name) and ``line_no`` (from 1, in file order) to a frame read straight from files.
 
     ``scan`` must be the direct output of a file reader (text, CSV, ...), one
@@ -30,14 +38,21 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("__seq"),
         *data_cols,
     )
-    within = F.row_number().over(Window.partitionBy("__file", "__split").orderBy("__seq"))
-    numbered = tagged.withColumn("__within", within)
-    per_split = tagged.groupBy("__file", "__split").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per file split, bounded by file size / split size.
+    per_split = tagged.groupBy("__file", "__split").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__seq").alias("__first")
+    )
+    # A window over one file's splits: bounded by file size / split size.
     earlier = Window.partitionBy("__file").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.select("__file", "__split", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
-    return numbered.join(offsets, ["__file", "__split"]).select(
-        "source", (F.col("__offset") + F.col("__within")).cast("int").alias("line_no"), *data_cols
+    shifts = per_split.select(
+        "__file",
+        "__split",
+        (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first") + F.lit(1)).alias("__shift"),
+    )
+    most_splits = len(scan.inputFiles()) + scan.rdd.getNumPartitions()
+    if most_splits <= broadcast_splits:
+        shifts = F.broadcast(shifts)
+    return tagged.join(shifts, ["__file", "__split"]).select(
+        "source", (F.col("__seq") + F.col("__shift")).cast("int").alias("line_no"), *data_cols
     )
 
 

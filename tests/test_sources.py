@@ -68,3 +68,25 @@ def test_space_separated_names_keep_quoted_words(spark, tmp_path):
     (tmp_path / "names" / "names.txt").write_text('1 "RED FOX"\n2 JAY BIRD\n3 OWL/2\n', encoding="utf-8")
     rows = read_delimited(spark, str(tmp_path / "names"), "id long, name string", sep=" ").collect()
     assert sorted(tuple(r) for r in rows) == [(1, "RED FOX"), (2, "JAY"), (3, "OWL/2")]
+
+
+def test_line_numbers_with_and_without_broadcast(spark, tmp_path):
+    from tallyframe.sources.text import with_line_numbers
+
+    # Lines made up for the test: numbered text, every seventh line blank.
+    lines = [f"w{i}" if i % 7 else "" for i in range(30_000)]
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "a.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (tmp_path / "t" / "b.txt").write_text("x\ny\n", encoding="utf-8")
+    want = sorted([("a.txt", i + 1, v) for i, v in enumerate(lines)] + [("b.txt", 1, "x"), ("b.txt", 2, "y")])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        for limit in (0, 100_000):
+            numbered = with_line_numbers(spark.read.text(str(tmp_path / "t")), broadcast_splits=limit)
+            assert sorted(tuple(r) for r in numbered.collect()) == want
+            plan = numbered._jdf.queryExecution().executedPlan().toString()
+            if limit:
+                assert "BroadcastHashJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
