@@ -35,11 +35,15 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "word_count_frequent": ("text", text.word_count_frequent),
     "word_count_sorted": ("text", text.word_count_sorted),
     "top_words": ("text", text.top_words),
+    "word_count_by_source": ("text", text.word_count_by_source),
     "rating_histogram": ("ratings", ratings.rating_histogram),
     "top_raters_report": ("ratings", ratings.top_raters_report),
     "top_films_named_lenient": ("ratings", ratings.top_films_named_lenient),
     "film_mean_rating": ("ratings", ratings.film_mean_rating),
     "top_films_by_mean": ("ratings", ratings.top_films_by_mean),
+    "genre_rating_counts": ("ratings", ratings.genre_rating_counts),
+    "user_activity_histogram": ("ratings", ratings.user_activity_histogram),
+    "film_rating_span": ("ratings", ratings.film_rating_span),
     "friends_mean_rounded": ("people", people.friends_mean_rounded),
     "age_histogram": ("people", people.age_histogram),
     "teen_cohort_sql": ("people", people.teen_cohort_sql),
@@ -48,6 +52,7 @@ REPORTS: dict[str, tuple[str, Report]] = {
     "spend_report_lines": ("spend", spend.spend_report_lines),
     "min_temp_scaled": ("weather", weather.min_temp_scaled),
     "reading_counts": ("weather", weather.reading_counts),
+    "station_daily_range": ("weather", weather.station_daily_range),
     "node_degrees": ("graph", graph.node_degrees),
     "least_connected": ("graph", graph.least_connected),
     "kfold_fold_sizes": ("splits", splits.kfold_fold_sizes),
