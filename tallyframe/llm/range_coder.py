@@ -54,11 +54,15 @@ class _Model:
         self.context2 = np.zeros(lanes, dtype=np.int64)
         self.choices = np.ones((LEVELS * LEVELS, 3), dtype=np.int64)
         self.counts = np.zeros(vocabulary, dtype=np.int64)
+        self.recent: list[np.ndarray] = []
         self.steps = 0
         self._refresh()
 
     def _refresh(self) -> None:
         """Scale counts to frequencies that add up to a power of two; nothing gets zero."""
+        if self.recent:
+            self.counts += np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
+            self.recent = []
         room = (1 << ID_BITS) - len(self.counts)
         sizes = 1 + self.counts * room // max(1, int(self.counts.sum()))
         sizes[0] += (1 << ID_BITS) - sizes.sum()
@@ -76,8 +80,19 @@ class _Model:
         self.level = self.trust2.astype(np.int64) * LEVELS + self.trust1
         total = self.choices.sum(axis=1)
         sizes = 1 + self.choices[:, :2] * ((1 << CHOICE_BITS) - 3) // total[:, None]
-        self.choice_ends = np.cumsum(sizes, axis=1)
-        self.end2, self.end1 = self.choice_ends[self.level, 0], self.choice_ends[self.level, 1]
+        # Per level: where "order 2", "order 1" and "neither" start, and the end.
+        self.bounds = np.zeros((LEVELS * LEVELS, 4), dtype=np.uint64)
+        self.bounds[:, 1:3] = np.cumsum(sizes, axis=1)
+        self.bounds[:, 3] = 1 << CHOICE_BITS
+
+    def narrow(self, low: np.ndarray, span: np.ndarray, choice: np.ndarray) -> np.ndarray:
+        """Narrow every lane to its choice; returns the lanes whose id must be coded by order 0."""
+        at = self.level * 4 + choice
+        start = self.bounds.ravel()[at]
+        span >>= np.uint64(CHOICE_BITS)
+        low += span * start
+        span *= self.bounds.ravel()[at + 1] - start
+        return np.flatnonzero(choice == 2)
 
     def learn(self, ids: np.ndarray, choice: np.ndarray) -> None:
         seen = np.bincount(self.level * 3 + choice, minlength=self.choices.size).reshape(self.choices.shape)
@@ -86,7 +101,7 @@ class _Model:
         self.order2.learn(self.context2, self.guess2, self.trust2, ids)
         self.context2 = ((self.last * 0x9E3779B1 + ids * 0x85EBCA77) >> 7) & ((1 << CONTEXT_BITS) - 1)
         self.last = ids
-        self.counts += np.bincount(ids, minlength=len(self.counts))
+        self.recent.append(ids)
         self.steps += 1
         if self.steps % 32 == 0 or self.steps & (self.steps - 1) == 0:
             self._refresh()
@@ -104,12 +119,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     for now in np.ascontiguousarray(padded.reshape(lanes, LANE).T):
         model.predict()
         choice = np.where(model.guess2 == now, 0, np.where(model.guess1 == now, 1, 2))
-        start = np.where(choice == 0, 0, np.where(choice == 1, model.end2, model.end1))
-        stop = np.where(choice == 0, model.end2, np.where(choice == 1, model.end1, 1 << CHOICE_BITS))
-        part = span >> np.uint64(CHOICE_BITS)
-        low += part * start.astype(np.uint64)
-        span = part * (stop - start).astype(np.uint64)
-        missed = np.flatnonzero(choice == 2)
+        missed = model.narrow(low, span, choice)
         first = model.id_starts[now[missed]]
         part = span[missed] >> np.uint64(ID_BITS)
         low[missed] += part * first.astype(np.uint64)
@@ -159,15 +169,10 @@ def decode(words: np.ndarray, lane_words: np.ndarray, count: int, vocabulary: in
     result = np.empty((LANE, lanes), dtype=np.int64)
     for step in range(LANE):
         model.predict()
-        part = span >> np.uint64(CHOICE_BITS)
-        value = np.minimum((code - low) // part, np.uint64((1 << CHOICE_BITS) - 1)).astype(np.int64)
-        choice = (value >= model.end2).astype(np.int64) + (value >= model.end1)
-        start = np.where(choice == 0, 0, np.where(choice == 1, model.end2, model.end1))
-        stop = np.where(choice == 0, model.end2, np.where(choice == 1, model.end1, 1 << CHOICE_BITS))
-        low += part * start.astype(np.uint64)
-        span = part * (stop - start).astype(np.uint64)
+        value = (code - low) // (span >> np.uint64(CHOICE_BITS))
+        choice = (value >= model.bounds[model.level, 1]).astype(np.int64) + (value >= model.bounds[model.level, 2])
+        missed = model.narrow(low, span, choice)
         now = np.where(choice == 0, model.guess2, model.guess1).astype(np.int64)
-        missed = np.flatnonzero(choice == 2)
         part = span[missed] >> np.uint64(ID_BITS)
         value = np.minimum((code[missed] - low[missed]) // part, np.uint64((1 << ID_BITS) - 1)).astype(np.int64)
         found = model.decode_table()[value].astype(np.int64)

@@ -14,6 +14,7 @@ own by the context-mixing range coder, so one damaged block costs no other:
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -30,13 +31,15 @@ from tallyframe.llm.text import shuffle_partitions, stored
 MAGIC = b"TKB1"
 HEADER = struct.Struct("<4s7I")
 BLOCK_IDS = 1 << 20  # a block is closed once it holds this many ids
-MEMO_WORDS = 400_000  # words whose ids a worker remembers
+MEMO_WORDS = 1_000_000  # words whose ids a worker remembers, about 200 MB
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins words across ASCII white space.
+    """Encodes texts with a tokenizer that never joins letters across white space or punctuation.
 
-    Each distinct word is encoded once and remembered.
+    Each distinct word is looked up, and each distinct stem encoded, only once as
+    long as the worker remembers it. Stems have A-Z lower-cased, as the tokenizer
+    does itself, and no ASCII punctuation at their end.
     """
 
     def __init__(self, path: str) -> None:
@@ -45,18 +48,30 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.memo: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words} - self.memo.keys())
-        if len(self.memo) + len(new) > MEMO_WORDS:
-            self.memo = {}
-            new = list({word for words in split for word in words})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.memo.update(zip(new, (encoding.ids for encoding in found)))
-        memo = self.memo
-        return [[i for word in words for i in memo[word]] for words in split]
+        new = {word for words in split for word in words} - self.words.keys()
+        if len(self.words) + len(new) > MEMO_WORDS:
+            self.words = {}
+            new = {word for words in split for word in words}
+        parts = {word: _stem_and_tail(word) for word in new}
+        missing = list({part for pair in parts.values() for part in pair} - self.words.keys())
+        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+        self.words.update((part, struct.pack(f"<{len(e.ids)}i", *e.ids)) for part, e in zip(missing, found))
+        self.words.update([(word, self.words[stem] + self.words[tail]) for word, (stem, tail) in parts.items()])
+        known = self.words
+        return [np.frombuffer(b"".join([known[word] for word in words]), "<i4") for words in split]
+
+
+def _stem_and_tail(word: str) -> tuple[str, str]:
+    """Cut punctuation off a word where the tokenizer cuts as well."""
+    stem = word.rstrip(string.punctuation)
+    if not stem or not stem[-1].isalpha() or "<|" in word:
+        return word, ""
+    return (stem.lower() if stem.isascii() else stem), word[len(stem) :]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -117,7 +132,7 @@ def write_token_files(
                 texts = part.column(1).fill_null("").to_pylist()
                 for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts)):
                     doc_ids.append(doc_id)
-                    documents.append(np.array([*ids, end_id], dtype=np.int32))
+                    documents.append(np.append(ids, np.int32(end_id)))
                     held += len(ids) + 1
                     if held >= BLOCK_IDS:
                         yield _one_binary(pack_block(doc_ids, documents, tokenizer.vocabulary))
