@@ -35,7 +35,7 @@ MEMO_WORDS = 1_000_000  # words whose ids a worker remembers, about 200 MB
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins letters across white space or punctuation.
+    """Encodes texts with a lower-casing byte-level BPE tokenizer whose words are runs of letters.
 
     Each distinct word is looked up, and each distinct stem encoded, only once as
     long as the worker remembers it. Stems have A-Z lower-cased, as the tokenizer
@@ -44,9 +44,11 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.words: dict[str, bytes] = {}
 
@@ -59,12 +61,26 @@ class WordTokenizer:
             new = {word for words in split for word in words}
         parts = {word: _stem_and_tail(word) for word in new}
         missing = list({part for pair in parts.values() for part in pair} - self.words.keys())
-        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self.words.update((part, struct.pack(f"<{len(e.ids)}i", *e.ids)) for part, e in zip(missing, found))
+        self._learn(missing)
         self.words.update([(word, self.words[stem] + self.words[tail]) for word, (stem, tail) in parts.items()])
         known = self.words
         return [np.frombuffer(b"".join([known[word] for word in words]), "<i4") for words in split]
 
+    def _learn(self, parts: list[str]) -> None:
+        """Encode parts that aren't known yet. Plain letters go straight to the model, which is several times faster."""
+        others = []
+        for part in parts:
+            plain = part if part.isascii() else self.tokenizer.normalizer.normalize_str(part)
+            if not plain.isalpha():
+                others.append(part)
+                continue
+            if not plain.isascii():
+                plain = self.bytes_as_letters.pre_tokenize_str(plain)[0][0]
+            ids = [token.id for token in self.model.tokenize(plain)]
+            self.words[part] = struct.pack(f"<{len(ids)}i", *ids)
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.words[part] = struct.pack(f"<{len(found.ids)}i", *found.ids)
+
 
 def _stem_and_tail(word: str) -> tuple[str, str]:
     """Cut punctuation off a word where the tokenizer cuts as well."""
