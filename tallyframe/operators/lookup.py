@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _FOUND = "__label_found"
@@ -55,9 +55,6 @@ def attach_labels(
     joined = df.join(marked, on=key, how="left")
     if on_missing == "error":
         missing = F.raise_error(F.format_string("no label row for %s = %s", F.lit(key), F.col(key).cast("string")))
-        checked: list[Column] = [
-            F.when(F.col(_FOUND).isNull(), missing).otherwise(F.col(c)).alias(c) for c in label_cols
-        ]
-        others = [F.col(c) for c in joined.columns if c not in (*label_cols, _FOUND)]
-        return joined.select(*others, *checked)
+        # A filter also runs when no label column is read.
+        joined = joined.where(F.when(F.col(_FOUND).isNull(), missing.cast("boolean")).otherwise(F.lit(True)))
     return joined.drop(_FOUND)

@@ -6,23 +6,22 @@ the whole table, and an unpartitioned window sends every row to one task. The
 helpers here instead cut the order column into contiguous ranges ("buckets")
 of roughly equal size:
 
-1. count the rows, and pick ``ceil(n / rows_per_bucket)`` buckets, at most
-   ``max_buckets``;
-2. find bucket boundaries with ``percentile_approx`` on the order column (the
-   boundaries, one number per bucket, are the only thing that reaches the
-   driver);
+1. count the rows, and pick one bucket per shuffle partition, or more where a
+   bucket would exceed ``rows_per_bucket``;
+2. take bucket boundaries from a sample of the order column (``SAMPLE_PER_BUCKET``
+   numbers per bucket are the only thing that reaches the driver);
 3. number rows inside each bucket with a window partitioned by bucket;
 4. add the bucket's offset: a prefix sum over the per-bucket counts, a table
-   of ``n_buckets`` rows that is broadcast (its size is bounded by
-   ``max_buckets``, not by the data).
+   of one row per bucket, joined on the bucket that the rows are already
+   partitioned by.
 
 Per-key occurrence numbering partitions by (key, bucket), so a key holding a
 third of all rows is still spread over many tasks; each key's per-bucket
 counts are prefix-summed the same way.
 
 Boundaries only decide which task numbers which rows; any boundaries give the
-same numbers, so the approximation in ``percentile_approx`` affects balance,
-never results. All expressions are deterministic, so a recomputed partition
+same numbers, so the sample affects balance, never results. The plan is the same at
+every size. All expressions are deterministic, so a recomputed partition
 (after a lost executor) gets the same numbers.
 """
 
@@ -38,7 +37,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "__order_bucket"
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 100_000
+SAMPLE_PER_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -62,23 +61,19 @@ def order_buckets(
     df: DataFrame,
     order_col: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> OrderBuckets:
-    """Cut ``order_col`` (numeric, non-null) into contiguous ranges of about ``rows_per_bucket`` rows.
+    """Cut ``order_col`` (numeric, non-null) into contiguous ranges of at most about ``rows_per_bucket`` rows.
 
     Bucket ``b`` holds only values below those of bucket ``b + 1``; equal
     values always share a bucket.
     """
     n = df.count()
-    n_buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    if n_buckets == 1:
-        return OrderBuckets(df.withColumn(BUCKET, F.lit(0)), order_col, 1, n)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    accuracy = max(10_000, 4 * n_buckets)
-    cuts = df.select(
-        F.percentile_approx(F.col(order_col).cast("double"), probs, accuracy).alias("q")
-    ).first()["q"]
-    splits = [-math.inf, *sorted(set(float(c) for c in cuts if c is not None)), math.inf]
+    n_buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / rows_per_bucket))
+    share = min(1.0, SAMPLE_PER_BUCKET * n_buckets / max(n, 1))
+    sampled = df.select(F.col(order_col).cast("double").alias("v")).where("v is not null").sample(share, seed=1).collect()
+    values = sorted(row.v for row in sampled)
+    cuts = {values[i * len(values) // n_buckets] for i in range(1, n_buckets)} if values else set()
+    splits = [-math.inf, *sorted(cuts or {0.0}), math.inf]
     as_double = "__order_double"
     bucketizer = Bucketizer(splits=splits, inputCol=as_double, outputCol=BUCKET, handleInvalid="keep")
     out = bucketizer.transform(df.withColumn(as_double, F.col(order_col).cast("double")))
@@ -94,18 +89,15 @@ def running_sums_in(
     staged = buckets.frame.select("*", *[sums[n].cast("long").alias(f"__term_{n}") for n in names])
     within = Window.partitionBy(BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     numbered = staged.select("*", *[F.sum(f"__term_{n}").over(within).alias(f"__within_{n}") for n in names])
-    if buckets.n_buckets == 1:
-        out = numbered.select("*", *[F.col(f"__within_{n}").alias(n) for n in names])
-    else:
-        totals = staged.groupBy(BUCKET).agg(*[F.sum(f"__term_{n}").alias(f"__total_{n}") for n in names])
-        # A window over n_buckets rows (bounded by max_buckets), not over data rows.
-        before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            BUCKET, *[F.coalesce(F.sum(f"__total_{n}").over(before), F.lit(0)).alias(f"__offset_{n}") for n in names]
-        )
-        out = numbered.join(F.broadcast(offsets), on=BUCKET).select(
-            "*", *[(F.col(f"__offset_{n}") + F.col(f"__within_{n}")).alias(n) for n in names]
-        )
+    totals = staged.groupBy(BUCKET).agg(*[F.sum(f"__term_{n}").alias(f"__total_{n}") for n in names])
+    # A window over one row per bucket, not over data rows.
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        BUCKET, *[F.coalesce(F.sum(f"__total_{n}").over(before), F.lit(0)).alias(f"__offset_{n}") for n in names]
+    )
+    out = numbered.join(offsets, on=BUCKET).select(
+        "*", *[(F.col(f"__offset_{n}") + F.col(f"__within_{n}")).alias(n) for n in names]
+    )
     helper = [f"__{p}_{n}" for n in names for p in ("term", "within", "offset")]
     return buckets.replace(out.drop(*[c for c in helper if c in out.columns]))
 
@@ -115,18 +107,13 @@ def occurrences_in(buckets: OrderBuckets, key: str, out_col: str = "occurrence")
     order_col = buckets.order_col
     within = F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(order_col))
     numbered = buckets.frame.withColumn("__within", within)
-    if buckets.n_buckets == 1:
-        out = numbered.withColumn(out_col, F.col("__within").cast("long"))
-    else:
-        per_bucket = (
-            buckets.frame.where(F.col(key).isNotNull()).groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("__n"))
-        )
-        # Per key at most n_buckets rows: bounded however hot the key is.
-        before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_bucket.select(key, BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-        out = numbered.join(offsets, on=[key, BUCKET], how="left").withColumn(
-            out_col, (F.col("__offset") + F.col("__within")).cast("long")
-        )
+    per_bucket = buckets.frame.where(F.col(key).isNotNull()).groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    # Per key at most one row per bucket: bounded however hot the key is.
+    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(key, BUCKET, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    out = numbered.join(offsets, on=[key, BUCKET], how="left").withColumn(
+        out_col, (F.col("__offset") + F.col("__within")).cast("long")
+    )
     out = out.withColumn(out_col, F.when(F.col(key).isNotNull(), F.col(out_col)))
     return buckets.replace(out.drop("__within", "__offset"))
 
@@ -136,7 +123,6 @@ def running_sums(
     order: str | Sequence[str],
     sums: Mapping[str, Column],
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
     total_col: str | None = None,
 ) -> DataFrame:
     """Add, for each ``name: expr`` of ``sums``, the inclusive running sum of ``expr`` in ``order``.
@@ -149,7 +135,7 @@ def running_sums(
     ``total_col``, when given, is added holding the number of rows of ``df``.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
-    buckets = order_buckets(df, order_cols[0], rows_per_bucket, max_buckets)
+    buckets = order_buckets(df, order_cols[0], rows_per_bucket)
     out = running_sums_in(buckets, sums, order_cols[1:]).frame.drop(BUCKET)
     return out.withColumn(total_col, F.lit(buckets.n_rows).cast("long")) if total_col else out
 
@@ -169,11 +155,10 @@ def occurrences(
     order_col: str,
     out_col: str = "occurrence",
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Add ``out_col``: 1 + the number of earlier rows (in ``order_col`` order) with the same ``key``.
 
     Rows with a null ``key`` get null. ``order_col`` must be unique.
     """
-    buckets = order_buckets(df, order_col, rows_per_bucket, max_buckets)
+    buckets = order_buckets(df, order_col, rows_per_bucket)
     return occurrences_in(buckets, key, out_col).frame.drop(BUCKET)

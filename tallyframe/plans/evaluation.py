@@ -61,9 +61,9 @@ def item_mean_fold_errors(ratings: DataFrame, k: int = K_FOLDS) -> DataFrame:
     everything = Window.partitionBy()
     fold_means = per_fold.select(
         F.col("block"),
-        ((F.sum("s_fold").over(everything) - F.col("s_fold")) / (F.sum("c_fold").over(everything) - F.col("c_fold"))).alias(
-            "global_mean"
-        ),
+        F.try_divide(
+            F.sum("s_fold").over(everything) - F.col("s_fold"), F.sum("c_fold").over(everything) - F.col("c_fold")
+        ).alias("global_mean"),
     )
     film_means = per_block.join(per_film, "item_id").select(
         "item_id",

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.formatting import plain_double
 from tallyframe.functions.numbers import half_even_cents, half_up_2
 from tallyframe.operators.position import dense_positions
+from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import read_table
 
 ONE_CUSTOMER = 44
@@ -73,7 +74,10 @@ def spend_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spend_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'Customer <id> spent <total>' per customer with a total, smallest unrounded total first."""
-    totals = ascending_totals(_purchases(spark, tables_dir)).where(F.col("total").isNotNull())
+    # Written once: a total summed again could differ in its last bit and change its place.
+    path = fresh_dir(spark, "spend_totals")
+    ascending_totals(_purchases(spark, tables_dir)).where(F.col("total").isNotNull()).write.parquet(path)
+    totals = spark.read.parquet(path)
     numbered = dense_positions(totals, ["s", "customer_id"], pos_col="pos")
     return numbered.select(
         (F.col("pos") + 1).alias("rank"),

@@ -28,7 +28,7 @@ from tallyframe.operators.position import (
     running_sums_in,
 )
 from tallyframe.session import fresh_dir
-from tallyframe.sources.files import read_delimited, write_sorted_delimited
+from tallyframe.sources.files import write_sorted_delimited
 from tallyframe.sources.tables import read_table
 
 K_FOLDS = 5
@@ -155,10 +155,6 @@ def holdout_split_uncapped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- split files --------------------------------------------------------------
 
-FOLD_FILE_SCHEMA = "user_id long, item_id long, rating int, ts long, fold int, split string"
-HOLDOUT_FILE_SCHEMA = "user_id long, item_id long, rating int, ts long, holdout string, split string"
-
-
 def write_kfold(ratings: DataFrame, path: str, k: int = K_FOLDS) -> None:
     """Write each fold's train and test rows as sorted, headerless TSV under ``fold=i/split=s``.
 
@@ -189,18 +185,27 @@ def write_holdouts(ratings: DataFrame, path: str) -> None:
     write_sorted_delimited(both, path, ["holdout", "split"], ["user_id", "item_id"], FILE_FIELDS, expand=per_holdout)
 
 
+def read_split_files(spark: SparkSession, path: str, set_col: str, set_type: str) -> DataFrame:
+    """Rows of all split files with their set and side; a line of empty fields is a row of nulls."""
+    lines = spark.read.schema(f"value string, {set_col} {set_type}, split string").text(path)
+    fields = F.split("value", "\t")
+    types = ["long", "long", "int", "long"]
+    values = [F.get(fields, i).try_cast(kind).alias(name) for i, (name, kind) in enumerate(zip(FILE_FIELDS, types))]
+    return lines.select(set_col, "split", *values)
+
+
 def write_kfold_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the five folds as sorted TSV files and return the rows read back from them."""
     path = fresh_dir(spark, "kfold_files")
     write_kfold(_ratings(spark, tables_dir), path)
-    return read_delimited(spark, path, FOLD_FILE_SCHEMA).select("fold", "split", *FILE_FIELDS)
+    return read_split_files(spark, path, "fold", "int")
 
 
 def write_holdout_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write both per-user holdouts as sorted TSV files and return the rows read back from them."""
     path = fresh_dir(spark, "holdout_files")
     write_holdouts(_ratings(spark, tables_dir), path)
-    return read_delimited(spark, path, HOLDOUT_FILE_SCHEMA).select("holdout", "split", *FILE_FIELDS)
+    return read_split_files(spark, path, "holdout", "string")
 
 
 # Result SQL (DuckDB).

@@ -45,10 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # SparkContext appends a per-application subfolder; its parent is what was set.
         return current.rstrip("/")
-    path = tempfile.mkdtemp(prefix="tallyframe-checkpoints-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set(CHECKPOINT_CONF, path)
-    return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

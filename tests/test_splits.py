@@ -37,7 +37,7 @@ def test_splits_match_sql(spark, name, data_set):
 
 
 SPARSE = "rating_pos % 7 = 3 OR rating_pos < 40"
-SMALL = {"rows_per_bucket": 250, "max_buckets": 50}
+SMALL = {"rows_per_bucket": 250}
 
 
 def test_positions_with_many_buckets_on_sparse_ids(spark):
@@ -118,3 +118,13 @@ def test_hot_user_is_spread_over_buckets(spark):
     for pos, user, *_ in rows:
         seen[user] = seen.get(user, 0) + 1
         assert got[pos] == seen[user]
+
+
+def test_line_without_values_survives_the_split_files(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [(0, 1, 5, 3, 10), (1, None, None, None, None), (2, 2, 6, 4, 11)],
+        "rating_pos long, user_id long, item_id long, rating int, ts long",
+    )
+    K.write_kfold(rows, str(tmp_path / "folds"))
+    back = K.read_split_files(spark, str(tmp_path / "folds"), "fold", "int")
+    assert back.count() == 15 and back.where("user_id is null and ts is null").count() == 5
