@@ -34,24 +34,33 @@ DIGITS = "0123456789"
 STATISTICS = ["chars", "words", "word_chars", "variety", "line_variety", "line_chars", "capitals", "symbols", "digits"]
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text by name; empty and null texts have 0 in all of them."""
-    text = whole(text)
-    size = F.length(text)
-    words, lines = words_of(text), F.split(text, "\n")
-    share = lambda chars: F.coalesce(F.try_divide(size - F.length(F.translate(text, chars, "")), size), F.lit(0.0))
+def text_statistics(docs: DataFrame, text_col: str, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the statistics of each whole text; empty and null texts have 0 in all of them.
+
+    The words, the lines and the marked text are columns of an inner projection,
+    so each is made once however many statistics use it.
+    """
+    text = whole(F.col(text_col))
+    # Every capital becomes an A, every symbol a # and every digit a 0; these are then counted.
+    marked = F.translate(text, CAPITALS + SYMBOLS + DIGITS, "A" * len(CAPITALS) + "#" * len(SYMBOLS) + "0" * len(DIGITS))
+    parts = docs.select(
+        *kept, F.length(text).alias("size"), words_of(text).alias("word"), F.split(text, "\n").alias("line"), marked.alias("marked")
+    )
+    size = F.col("size")
     filled = lambda value: F.when(size > 0, value).otherwise(0.0)
-    return {
+    share = lambda mark: filled((size - F.length(F.replace("marked", F.lit(mark), F.lit("")))) / size)
+    statistics = {
         "chars": size.cast("double"),
-        "words": filled(F.size(words).cast("double")),
-        "word_chars": filled(size / F.size(words)),
-        "variety": filled(F.size(F.array_distinct(words)) / F.size(words)),
-        "line_variety": filled(F.size(F.array_distinct(lines)) / F.size(lines)),
-        "line_chars": filled(size / F.size(lines)),
-        "capitals": share(CAPITALS),
-        "symbols": share(SYMBOLS),
-        "digits": share(DIGITS),
+        "words": filled(F.size("word").cast("double")),
+        "word_chars": filled(size / F.size("word")),
+        "variety": filled(F.size(F.array_distinct("word")) / F.size("word")),
+        "line_variety": filled(F.size(F.array_distinct("line")) / F.size("line")),
+        "line_chars": filled(size / F.size("line")),
+        "capitals": share("A"),
+        "symbols": share("#"),
+        "digits": share("0"),
     }
+    return parts.select(*kept, *[value.alias(name) for name, value in statistics.items()])
 
 
 @dataclass(frozen=True)
@@ -133,7 +142,7 @@ def score_quality(
     score. Empty and null texts get a score like any other.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    stats = stored(known.select("id", *[value.alias(name) for name, value in text_statistics(F.col("text")).items()]), "text_statistics")
+    stats = stored(text_statistics(known, "text", "id"), "text_statistics")
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(F.col("label").isNotNull())
     sample = stats.join(marked, "id").orderBy(F.xxhash64("id"), "id").limit(train_rows)
     ensemble = fit_rules(sample)
