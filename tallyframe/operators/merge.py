@@ -8,7 +8,8 @@ rewrites only the buckets its batch touches. Layout under the table path:
 * ``snapshots/<id>/key_bucket=<b>/``: the rows of bucket b as written by
   commit ``<id>``, never modified;
 * ``log/``: an append-only Parquet log, one row per (applied batch, touched
-  bucket): ``seq``, ``batch_id``, ``bucket``, ``snapshot``.
+  bucket): ``seq``, ``batch_id``, ``bucket``, ``snapshot``, and the table's
+  number of ``buckets``; opening the table with another number is an error.
 
 The current table is, per bucket, the snapshot of its latest log row. A
 commit's log rows are written in one file after its data, so a job that dies
@@ -34,6 +35,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("batch_id", T.StringType()),
         T.StructField("bucket", T.IntegerType()),
         T.StructField("snapshot", T.StringType()),
+        T.StructField("buckets", T.IntegerType()),
     ]
 )
 BUCKET_COL = "key_bucket"
@@ -76,9 +78,13 @@ class SnapshotTable:
                 F.max(F.when(F.col("snapshot").isNotNull(), F.struct("seq", "snapshot"))).alias("latest"),
                 F.max("seq").alias("seq"),
                 F.max((F.col("batch_id") == F.lit(batch_id)).cast("int")).alias("applied"),
+                F.max("buckets").alias("buckets"),
             )
             .collect()
         )
+        stored = max((r.buckets for r in rows if r.buckets), default=self.buckets)
+        if stored != self.buckets:
+            raise ValueError(f"{self.path} has {stored} key buckets, not {self.buckets}; open it with buckets={stored}")
         applied = any(r.applied == 1 for r in rows)
         latest = {r.bucket: r.latest.snapshot for r in rows if r.latest is not None}
         return applied, latest, max((r.seq for r in rows), default=0)
@@ -110,16 +116,16 @@ class SnapshotTable:
         touched = sorted(r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect())
         seq = last_seq + 1
         if not touched:
-            entries = [(seq, batch_id, -1, None)]
+            entries = [(seq, batch_id, -1, None, self.buckets)]
         else:
             before = self._read({b: latest[b] for b in touched if b in latest})
             merged = combine(before, batch).select(*[f.name for f in self.schema.fields])
             snapshot = uuid.uuid4().hex
-            # One shuffle groups each bucket's rows, so a bucket becomes one file
-            # (or a few), not one per task.
-            bucketed = merged.withColumn(BUCKET_COL, self.bucket_of()).repartition(BUCKET_COL)
+            # One shuffle groups each bucket's rows, so a bucket becomes one file,
+            # not one per task; adaptive execution splits a large bucket over several tasks.
+            bucketed = merged.withColumn(BUCKET_COL, self.bucket_of()).hint("rebalance", F.col(BUCKET_COL))
             bucketed.write.partitionBy(BUCKET_COL).parquet(f"{self.path}/snapshots/{snapshot}")
-            entries = [(seq, batch_id, b, snapshot) for b in touched]
+            entries = [(seq, batch_id, b, snapshot, self.buckets) for b in touched]
             latest.update({b: snapshot for b in touched})
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
         return self._read(latest)

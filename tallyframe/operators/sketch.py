@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # each estimate is within 3.5 / 16,384 (about 0.02 %) of the rows counted.
 ITEMS_TRACKED = 10_000
 
+# Groups of scan partitions whose sketches are merged side by side.
+MERGE_GROUPS = 64
+
 # HLL sketch size as log2 of the number of registers: 16,384 registers give a
 # relative standard error near 0.6 %; small counts stay exact.
 HLL_LG_K = 14
@@ -22,10 +25,19 @@ HLL_LG_K = 14
 def approx_most_frequent(
     df: DataFrame, col: str, k: int, out_col: str = "est_count", items_tracked: int = ITEMS_TRACKED
 ) -> DataFrame:
-    """Approximate ``k`` most frequent non-null values of ``col``, with estimated counts, largest first."""
-    top = df.where(F.col(col).isNotNull()).agg(
-        F.call_function("approx_top_k", F.col(col), F.lit(k), F.lit(items_tracked)).alias("top")
+    """Approximate ``k`` most frequent non-null values of ``col``, with estimated counts, largest first.
+
+    Sketches are merged in two levels: the scan's partitions form
+    ``MERGE_GROUPS`` groups that merge side by side, so the last task merges
+    that many sketches however large the table is.
+    """
+    group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group")
+    values = df.where(F.col(col).isNotNull()).select(col, group)
+    sketches = values.groupBy("merge_group").agg(
+        F.call_function("approx_top_k_accumulate", F.col(col), F.lit(items_tracked)).alias("sketch")
     )
+    merged = sketches.agg(F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(items_tracked)).alias("sketch"))
+    top = merged.select(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k)).alias("top"))
     return (
         top.select(F.explode("top").alias("e"))
         .select(F.col("e.item").alias(col), F.col("e.count").cast("long").alias(out_col))

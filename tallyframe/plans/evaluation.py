@@ -41,19 +41,22 @@ def _folds(spark: SparkSession, k: int) -> DataFrame:
 
 
 def _score(scored: DataFrame, group: list[str]) -> DataFrame:
+    """Test rows and RMSE per group, from rows that each stand for ``n`` equal rating lines."""
     err = (F.col("prediction") - F.col("rating")).cast("double")
     return scored.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err * err)).alias("rmse")
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_test"),
+        F.sqrt(F.sum(err * err * F.col("n")) / F.sum(F.when(err.isNotNull(), F.col("n")))).alias("rmse"),
     )
 
 
 def item_mean_fold_errors(ratings: DataFrame, k: int = K_FOLDS) -> DataFrame:
     """Per fold: usable test rows and the RMSE of predicting each by its film's training mean."""
-    blocked = with_blocks(ratings, k).where(usable(ratings)).select("item_id", "rating", "block")
-    per_block = blocked.groupBy("item_id", "block").agg(
-        F.sum("rating").alias("s_block"), F.count(F.lit(1)).alias("c_block")
+    # At most five scores per film and block: everything below works on these counts, not on rating lines.
+    blocked = with_blocks(ratings, k).where(usable(ratings))
+    counts = blocked.groupBy("item_id", "block", "rating").agg(F.count(F.lit(1)).alias("n"))
+    per_block = counts.groupBy("item_id", "block").agg(
+        F.sum(F.col("rating") * F.col("n")).alias("s_block"), F.sum("n").alias("c_block")
     )
-    # Film and fold totals come from the (film, block) table, not from the rows again.
     per_film = per_block.groupBy("item_id").agg(F.sum("s_block").alias("s_film"), F.sum("c_block").alias("c_film"))
     per_fold = per_block.groupBy("block").agg(F.sum("s_block").alias("s_fold"), F.sum("c_block").alias("c_fold"))
     # Training statistics of fold i = everything minus block i. per_fold has at
@@ -74,9 +77,9 @@ def item_mean_fold_errors(ratings: DataFrame, k: int = K_FOLDS) -> DataFrame:
         ).alias("film_mean"),
     )
     scored = (
-        blocked.join(film_means, ["item_id", "block"])
+        counts.join(film_means, ["item_id", "block"])
         .join(F.broadcast(fold_means), "block")
-        .select(F.col("block").alias("fold"), "rating", F.coalesce("film_mean", "global_mean").alias("prediction"))
+        .select(F.col("block").alias("fold"), "rating", "n", F.coalesce("film_mean", "global_mean").alias("prediction"))
     )
     errors = _score(scored, ["fold"])
     return (
@@ -94,15 +97,17 @@ def fold_item_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_mean_holdout_error(ratings: DataFrame, start: int = 1, stop: int = 10, cap: int | None = HOLDOUT_CAP) -> DataFrame:
     """One row: usable test rows of the holdout and the RMSE of predicting each by its user's training mean."""
     split = holdout(ratings, start, stop, cap).where(usable(ratings))
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    user_means = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    global_mean = train.agg(F.avg("rating")).scalar()
+    # At most ten rows per user: the means and errors need no rating line again.
+    counts = split.groupBy("user_id", "split", "rating").agg(F.count(F.lit(1)).alias("n"))
+    train = counts.where(F.col("split") == "train")
+    test = counts.where(F.col("split") == "test")
+    mean = F.sum(F.col("rating") * F.col("n")) / F.sum("n")
+    user_means = train.groupBy("user_id").agg(mean.alias("user_mean"))
+    global_mean = train.agg(mean).scalar()
     scored = test.join(user_means, "user_id", "left").select(
-        "rating", F.coalesce(F.col("user_mean"), global_mean).alias("prediction")
+        "rating", "n", F.coalesce(F.col("user_mean"), global_mean).alias("prediction")
     )
-    err = (F.col("prediction") - F.col("rating")).cast("double")
-    return scored.agg(F.count(F.lit(1)).alias("n_test"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    return _score(scored, [])
 
 
 def holdout_user_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,9 +69,10 @@ def load_readings(readings: DataFrame, path: str) -> Ingested:
 def people_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """People read with a header and inferred types, then cast to the declared types.
 
-    A field that did not parse (or was inferred as text) becomes null.
+    A field that did not parse (or was inferred as text) becomes null. Names
+    may hold line breaks.
     """
-    raw = read_inferred(spark, csv_path)
+    raw = read_inferred(spark, csv_path, multi_line=True)
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in PEOPLE.fields])
 
 
@@ -184,12 +185,14 @@ WHERE regexp_full_match(fields[pos + 1], '[+-]?[0-9]+') AND TRY_CAST(fields[pos
 # --- text files ---------------------------------------------------------------
 
 
-def ingest_text_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+def ingest_text_files(
+    spark: SparkSession, path: str, out_dir: str | None = None, source_folders: bool = False
+) -> DataFrame:
     """Read every text file under ``path`` line by line into a table of (source, line_no, value).
 
     The table is written to ``out_dir`` (a new folder when not given) and
-    returned as read back from there.
+    returned as read back from there. ``source_folders``: see ``read_text_lines``.
     """
     target = out_dir or fresh_dir(spark, "book_lines")
-    read_text_lines(spark, path).write.parquet(target)
+    read_text_lines(spark, path, source_folders).write.parquet(target)
     return spark.read.parquet(target)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.operators.merge import SnapshotTable, add_totals, keep_latest
+from tallyframe.operators.merge import DEFAULT_BUCKETS, SnapshotTable, add_totals, keep_latest
 from tallyframe.sources.tables import FILM_TITLES
 
 TITLES_SCHEMA = T.StructType([FILM_TITLES["item_id"], *[f for f in FILM_TITLES.fields if f.name != "item_id"]])
@@ -33,9 +33,9 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def titles_table(spark: SparkSession, path: str) -> SnapshotTable:
+def titles_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
     """The stored film titles table at ``path`` (item_id, title_pos, title, released, genre_flags)."""
-    return SnapshotTable(spark, path, TITLES_SCHEMA, key="item_id")
+    return SnapshotTable(spark, path, TITLES_SCHEMA, key="item_id", buckets=buckets)
 
 
 def merge_title_batch(table: SnapshotTable, batch: DataFrame, batch_id: str) -> DataFrame:
@@ -44,9 +44,9 @@ def merge_title_batch(table: SnapshotTable, batch: DataFrame, batch_id: str) ->
     return table.merge(lines, batch_id, keep_latest("item_id", "title_pos"))
 
 
-def totals_table(spark: SparkSession, path: str) -> SnapshotTable:
+def totals_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
     """The stored per-customer totals table at ``path`` (customer_id, total, n_rows)."""
-    return SnapshotTable(spark, path, TOTALS_SCHEMA, key="customer_id")
+    return SnapshotTable(spark, path, TOTALS_SCHEMA, key="customer_id", buckets=buckets)
 
 
 def batch_totals(purchases: DataFrame) -> DataFrame:

@@ -70,6 +70,11 @@ def read_delimited(
     )
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a comma-separated file with a header line, taking column types from the values."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+def read_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read comma-separated files with a header line, taking column types from the values.
+
+    ``multi_line`` accepts line breaks inside quoted fields; each file is then
+    read by one task, so large data should come as many files.
+    """
+    reader = spark.read.option("header", "true").option("inferSchema", "true")
+    return reader.option("multiLine", str(multi_line).lower()).csv(path)

@@ -24,25 +24,32 @@ from pyspark.sql import functions as F
 BROADCAST_SPLITS = 100_000
 
 
-def with_line_numbers(scan: DataFrame, broadcast_splits: int = BROADCAST_SPLITS) -> DataFrame:
+def with_line_numbers(
+    scan: DataFrame, broadcast_splits: int = BROADCAST_SPLITS, source_col: str | None = None
+) -> DataFrame:
     """Add ``source`` (file name) and ``line_no`` (from 1, in file order) to a frame read straight from files.
 
     ``scan`` must be the direct output of a file reader (text, CSV, ...), one
-    row per line, before any shuffle.
+    row per line, before any shuffle. ``source_col`` names a partition column
+    that takes the place of the file name: a source is then a folder, and the
+    numbers run on through its part files.
     """
-    data_cols = scan.columns
+    data_cols = [c for c in scan.columns if c != source_col]
     tagged = scan.select(
         F.col("_metadata.file_path").alias("__file"),
-        F.col("_metadata.file_name").alias("source"),
+        F.col(source_col or "_metadata.file_name").alias("source"),
         F.col("_metadata.file_block_start").alias("__split"),
         F.monotonically_increasing_id().alias("__seq"),
         *data_cols,
     )
-    per_split = tagged.groupBy("__file", "__split").agg(
+    per_split = tagged.groupBy("source", "__file", "__split").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__seq").alias("__first")
     )
-    # A window over one file's splits: bounded by file size / split size.
-    earlier = Window.partitionBy("__file").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    # A window over one source's splits: bounded by its size / split size. Part
+    # files count up, so of two names in a folder the shorter comes first.
+    owner = "source" if source_col else "__file"
+    in_order = Window.partitionBy(owner).orderBy(F.length("__file"), "__file", "__split")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     shifts = per_split.select(
         "__file",
         "__split",
@@ -56,9 +63,13 @@ def with_line_numbers(scan: DataFrame, broadcast_splits: int = BROADCAST_SPLITS)
     )
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, source_folders: bool = False) -> DataFrame:
     """One row per line of the UTF-8 text files under ``path``: ``source``, ``line_no`` (from 1), ``value``.
 
     Blank lines are kept; line text is unchanged apart from its line break.
+    With ``source_folders``, the text of a source lies in the part files of a
+    folder ``source=<name>``, as Spark writes it.
     """
+    if source_folders:
+        return with_line_numbers(spark.read.schema("value string, source string").text(path), source_col="source")
     return with_line_numbers(spark.read.text(path))

@@ -28,6 +28,7 @@ from tallyframe.streaming.running import read_file_stream, run_to_completion
 SECONDS_PER_DAY = 86_400
 WINDOW = "1 day"
 WATERMARK_DELAY = "1 day"
+FILES_PER_BATCH = 1_000  # files that one micro-batch reads; the others wait for the next
 
 
 # --- aggregations over streaming frames --------------------------------------
@@ -107,7 +108,12 @@ def default_state_partitions(spark: SparkSession) -> int:
 
 def _run(spark: SparkSession, tables_dir: str, table: str, aggregate, keys: list[str], label: str) -> DataFrame:
     source = read_file_stream(
-        spark, tables_dir, SCHEMAS[table], file_glob=f"{table}.parquet", state_partitions=default_state_partitions(spark)
+        spark,
+        tables_dir,
+        SCHEMAS[table],
+        file_glob=f"{table}.parquet",
+        max_files_per_trigger=FILES_PER_BATCH,
+        state_partitions=default_state_partitions(spark),
     )
     work = fresh_dir(spark, label)
     return run_to_completion(spark, aggregate(source), f"{work}/table", f"{work}/checkpoint", keys)

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_ID = "batch_id"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_file_stream(
@@ -44,13 +45,17 @@ def read_file_stream(
 
     A stateful query keeps as many state partitions as the shuffle partition
     setting it starts with, for the life of its checkpoint. ``state_partitions``
-    fixes that number for this stream only: the stream is built in a new
-    session (same cluster, own SQL settings), so the caller's settings stay
-    as they are. ``None`` keeps the caller's setting.
+    fixes that number for this stream only and keeps its state in RocksDB, on
+    disk instead of in executor memory: the stream is built in a new session
+    (same cluster, own SQL settings), so the caller's settings stay as they
+    are. ``None`` keeps the caller's settings.
+
+    ``max_files_per_trigger`` bounds a micro-batch; further files wait for the next one.
     """
     if state_partitions:
         spark = spark.newSession()
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -64,6 +64,7 @@ def test_people_csv_round_trip(spark, tmp_path):
         (4, "", 26, None),
         (5, None, 12, 1),
         (6, "Émile-Jean", 150, 499),
+        (7, "Two\nLines", 40, 3),
     ]
     people = spark.createDataFrame(rows, PEOPLE)
     csv = str(tmp_path / "people_csv")
@@ -73,7 +74,7 @@ def test_people_csv_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in ingested.valid.collect()) == sorted(
         r for r in rows if None not in (r[0], r[2], r[3]))
     assert sorted(r.person_id for r in ingested.quarantine.collect()) == [3, 4]
-    assert ingested.counts() == {"valid": 5, "quarantine": 2}
+    assert ingested.counts() == {"valid": 6, "quarantine": 2}
 
 
 def test_text_lines_keep_order_across_many_splits(spark, tmp_path):

@@ -62,6 +62,17 @@ def test_text_lines_blank_and_repeated(spark, tmp_path):
     assert got == [("dups.txt", 1, "a"), ("dups.txt", 2, ""), ("dups.txt", 3, "a"), ("dups.txt", 4, "b")]
 
 
+def test_line_numbers_run_on_through_the_parts_of_a_source(spark, tmp_path):
+    # Lines made up for the test: one source in several part files, one in a single one.
+    rows = [("a.txt", i, f"w{i}" if i % 3 else "") for i in range(1, 301)] + [("007", 1, "x")]
+    lines = spark.createDataFrame(rows, "source string, line_no int, value string")
+    ranged = lines.repartitionByRange(5, "source", "line_no").sortWithinPartitions("source", "line_no")
+    ranged.select("source", "value").write.partitionBy("source").text(str(tmp_path / "t"))
+    assert len(list((tmp_path / "t" / "source=a.txt").glob("part-*"))) > 2
+    got = sorted(tuple(r) for r in read_text_lines(spark, str(tmp_path / "t"), source_folders=True).collect())
+    assert got == sorted(rows)
+
+
 def test_space_separated_names_keep_quoted_words(spark, tmp_path):
     # Node names made up for the test: quoted, unquoted multi-word, and a slash.
     (tmp_path / "names").mkdir()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tallyframe.plans import upserts as U
 from tallyframe.sources.tables import FILM_TITLES, PURCHASES, read_table
 
@@ -64,6 +66,15 @@ def test_unreferenced_snapshot_is_ignored(spark, tmp_path):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 4.0, 2), (2, 6.0, 2)]
 
 
+def test_another_bucket_count_is_refused(spark, tmp_path):
+    path = str(tmp_path / "totals")
+    # A purchase made up for the test.
+    batch = spark.createDataFrame([(1, 1, 2.0)], PURCHASES)
+    U.merge_purchase_batch(U.totals_table(spark, path, buckets=4), batch, "one")
+    with pytest.raises(ValueError, match="4 key buckets"):
+        U.merge_purchase_batch(U.totals_table(spark, path, buckets=8), batch, "two")
+
+
 def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     from tallyframe.operators.merge import SnapshotTable
 
