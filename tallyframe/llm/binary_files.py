@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_binary(rows: DataFrame, content: Column, path: str, separator: str = "\n") -> None:
+def write_binary(rows: DataFrame, content: Column, path: str, separator: str = "\n", compression: str = "none") -> None:
     """Write one binary column as plain files, one per partition, rows in order.
 
     The text writer copies the bytes of a string unchanged, so a file is the
     rows' bytes, each followed by ``separator``. Empty partitions leave no
-    content. Files appear only when the whole job has succeeded.
+    content. ``compression`` (such as gzip) applies to a whole file, and ``read_binary``
+    returns it as it lies on disk. Files appear only when the whole job has succeeded.
     """
-    rows.select(content.cast("string").alias("value")).write.option("lineSep", separator).text(path)
+    rows.select(content.cast("string").alias("value")).write.option("lineSep", separator).text(path, compression=compression)
 
 
 def read_binary(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ length and decodes the chunked framing. Only segmented records are shuffled.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -26,6 +27,7 @@ from tallyframe.llm.text import whole
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10
 LINE = b"\r\n"
+GZIP = b"\x1f\x8b"
 RECORD_ID = "<urn:page:{}>"
 CAPTURED = "2025-01-01T00:00:00Z"  # fixed, so that reruns write the same files
 
@@ -92,7 +94,7 @@ def page_records(page_id: int, uri: str | None, payload: bytes, first_id: int) -
 def write_archives(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_bytes: int = 0
 ) -> None:
-    """Write every page to WARC files in a new folder.
+    """Write every page to gzipped WARC files in a new folder.
 
     Of pages with equal payloads of at least ``min_bytes``, the one with the
     smallest id is the response and the others revisit it. A null page is an
@@ -113,7 +115,7 @@ def write_archives(
     firsts = known.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), F.count("id").alias("pages"))
     firsts = firsts.where("pages > 1").drop("pages")
     dealt = known.join(firsts, "digest", "left").select("id", "url", "html", F.coalesce("first", "id").alias("first"))
-    write_binary(dealt.mapInArrow(records, "record binary"), F.col("record"), path, separator="\r\n")
+    write_binary(dealt.mapInArrow(records, "record binary"), F.col("record"), path, separator="\r\n", compression="gzip")
 
 
 # Reading
@@ -182,7 +184,7 @@ def _arrow(schema: str) -> pa.Schema:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All response and revisit records of a folder of WARC files, whole and decoded.
+    """All response and revisit records of a folder of WARC files, gzipped or plain, whole and decoded.
 
     Columns: ``record_id``, ``record_type``, ``uri``, ``payload`` (null for a
     revisit), ``payload_bytes``, ``payload_digest`` and ``refers_to``. A record
@@ -193,8 +195,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for record in parse_records(content.as_py()):
+                rows, archive = [], content.as_py()
+                if archive.startswith(GZIP):
+                    archive = gzip.decompress(archive)
+                for record in parse_records(archive):
                     rows.append(record)
                     if len(rows) == 200:
                         yield pa.RecordBatch.from_pylist(rows, parsed)
