@@ -64,14 +64,19 @@ def spend_one_customer(spark: SparkSession, tables_dir: str, customer_id: int =
     return sum_by_customer(mine).select("customer_id", F.col("s").alias("total"))
 
 
-def spend_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decimal_totals(purchases: DataFrame) -> DataFrame:
     """Exact total per customer in 3-place decimal arithmetic, largest first."""
-    sums = sum_by_customer(_purchases(spark, tables_dir), F.col("amount").cast(MONEY))
+    sums = sum_by_customer(purchases, F.col("amount").cast(MONEY))
     return sums.select("customer_id", F.col("s").cast(MONEY_TOTAL).alias("total")).orderBy(
         F.col("total").desc_nulls_last(), "customer_id"
     )
 
 
+def spend_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact total per customer in 3-place decimal arithmetic, largest first."""
+    return decimal_totals(_purchases(spark, tables_dir))
+
+
 def spend_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'Customer <id> spent <total>' per customer with a total, smallest unrounded total first."""
     # Written once: a total summed again could differ in its last bit and change its place.
