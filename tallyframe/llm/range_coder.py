@@ -36,7 +36,7 @@ class _Predictor:
         self.trust = np.zeros(size, dtype=np.uint8)
 
     def look_up(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.ids[context], self.trust[context]
+        return self.ids.take(context), self.trust.take(context)
 
     def learn(self, context: np.ndarray, guess: np.ndarray, trust: np.ndarray, ids: np.ndarray) -> None:
         hit = guess == ids
@@ -88,10 +88,10 @@ class _Model:
     def narrow(self, low: np.ndarray, span: np.ndarray, choice: np.ndarray) -> np.ndarray:
         """Narrow every lane to its choice; returns the lanes whose id must be coded by order 0."""
         at = self.level * 4 + choice
-        start = self.bounds.ravel()[at]
+        start = self.bounds.take(at)
         span >>= np.uint64(CHOICE_BITS)
         low += span * start
-        span *= self.bounds.ravel()[at + 1] - start
+        span *= self.bounds.take(at + 1) - start
         return np.flatnonzero(choice == 2)
 
     def learn(self, ids: np.ndarray, choice: np.ndarray) -> None:
@@ -120,13 +120,14 @@ def encode(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
         model.predict()
         choice = np.where(model.guess2 == now, 0, np.where(model.guess1 == now, 1, 2))
         missed = model.narrow(low, span, choice)
-        first = model.id_starts[now[missed]]
-        part = span[missed] >> np.uint64(ID_BITS)
+        coded = now.take(missed)
+        first = model.id_starts.take(coded)
+        part = span.take(missed) >> np.uint64(ID_BITS)
         low[missed] += part * first.astype(np.uint64)
-        span[missed] = part * (model.id_starts[now[missed] + 1] - first).astype(np.uint64)
+        span[missed] = part * (model.id_starts.take(coded + 1) - first).astype(np.uint64)
         for ready in _renormalised(low, span):
             owners.append(ready)
-            outputs.append((low[ready] >> np.uint64(48)).astype(np.uint16))
+            outputs.append((low.take(ready) >> np.uint64(48)).astype(np.uint16))
         model.learn(now, choice)
     for _ in range(4):
         owners.append(np.arange(lanes))
@@ -145,7 +146,7 @@ def _renormalised(low: np.ndarray, span: np.ndarray):
     """
     lanes = np.flatnonzero(((low ^ (low + span)) < _TOP) | (span < _BOTTOM))
     while len(lanes):
-        at, wide = low[lanes], span[lanes]
+        at, wide = low.take(lanes), span.take(lanes)
         settled = (at ^ (at + wide)) < _TOP
         wide = np.where(settled, wide, (~at + np.uint64(1)) & (_BOTTOM - np.uint64(1)))
         yield lanes

@@ -14,6 +14,7 @@ own by the context-mixing range coder, so one damaged block costs no other:
 from __future__ import annotations
 
 import os
+import re
 import string
 import struct
 import zlib
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,62 +34,75 @@ MAGIC = b"TKB1"
 HEADER = struct.Struct("<4s7I")
 BLOCK_IDS = 1 << 20  # a block is closed once it holds this many ids
 MEMO_WORDS = 1_000_000  # words whose ids a worker remembers, about 200 MB
+# Latin and Cyrillic letters that stay single letters when normalised and lower-cased.
+PLAIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u0400-\u0481]+")
+# Byte-level models write a byte as the Latin-1 character of its number if that can
+# be seen, and the others in ascending order as the characters from 256 on.
+UNSEEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + place for place, byte in enumerate(UNSEEN_BYTES)}
 
 
 class WordTokenizer:
     """Encodes texts with a lower-casing byte-level BPE tokenizer whose words are runs of letters.
 
-    Each distinct word is looked up, and each distinct stem encoded, only once as
-    long as the worker remembers it. Stems have A-Z lower-cased, as the tokenizer
-    does itself, and no ASCII punctuation at their end.
+    Arrow cuts the texts at spaces, and each distinct word of a batch is looked up
+    once. A stem, the word without ASCII punctuation at its end, is encoded only
+    once as long as the worker remembers it.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.words: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        new = {word for words in split for word in words} - self.words.keys()
-        if len(self.words) + len(new) > MEMO_WORDS:
-            self.words = {}
-            new = {word for words in split for word in words}
-        parts = {word: _stem_and_tail(word) for word in new}
-        missing = list({part for pair in parts.values() for part in pair} - self.words.keys())
-        self._learn(missing)
-        self.words.update([(word, self.words[stem] + self.words[tail]) for word, (stem, tail) in parts.items()])
-        known = self.words
-        return [np.frombuffer(b"".join([known[word] for word in words]), "<i4") for words in split]
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode parts that aren't known yet. Plain letters go straight to the model, which is several times faster."""
-        others = []
-        for part in parts:
-            plain = part if part.isascii() else self.tokenizer.normalizer.normalize_str(part)
-            if not plain.isalpha():
-                others.append(part)
-                continue
-            if not plain.isascii():
-                plain = self.bytes_as_letters.pre_tokenize_str(plain)[0][0]
-            ids = [token.id for token in self.model.tokenize(plain)]
-            self.words[part] = struct.pack(f"<{len(ids)}i", *ids)
-        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.words[part] = struct.pack(f"<{len(found.ids)}i", *found.ids)
-
-
-def _stem_and_tail(word: str) -> tuple[str, str]:
-    """Cut punctuation off a word where the tokenizer cuts as well."""
-    stem = word.rstrip(string.punctuation)
-    if not stem or not stem[-1].isalpha() or "<|" in word:
-        return word, ""
-    return (stem.lower() if stem.isascii() else stem), word[len(stem) :]
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; there must be no nulls."""
+        for space in "\n\t":
+            texts = pc.replace_substring(texts, space, " ")
+        # Lower case could make a special token such as <|name|> of other text.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        found = [self._ids_of(word) for word in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        # All ids of the distinct words lie in one pool; each word of the texts copies its own from there.
+        sizes = np.array([len(ids) for ids in found], dtype=np.int64) // 4
+        pool = np.frombuffer(b"".join(found), "<i4")
+        word = words.indices.to_numpy()
+        count = sizes[word]
+        ends = np.cumsum(count)
+        shift = (np.cumsum(sizes) - sizes)[word] - (ends - count)
+        ids = pool[np.repeat(shift, count) + np.arange(count.sum())]
+        cuts = np.concatenate(([0], ends))[split.offsets.to_numpy()]
+        return np.split(ids, cuts[1:-1])
+
+    def _ids_of(self, word: str) -> bytes:
+        """The ids of a word as little-endian 32-bit integers."""
+        ids = self.known.get(word)
+        if ids is not None:
+            return ids
+        stem = word.rstrip(string.punctuation)
+        if len(stem) == len(word) or not stem or not stem[-1].isalpha() or "<|" in word:
+            return self._learn(word)
+        ids = self.known.get(stem)
+        return (self._learn(stem) if ids is None else ids) + self._ids_of(word[len(stem) :])
+
+    def _learn(self, part: str) -> bytes:
+        """Encode a part that isn't known yet. Plain letters go straight to the model, which is several times faster."""
+        if PLAIN_WORD.fullmatch(part):
+            letters = part.lower()
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        if len(self.known) >= MEMO_WORDS:
+            self.known = {}
+        self.known[part] = found = struct.pack(f"<{len(ids)}i", *ids)
+        return found
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -143,10 +158,9 @@ def write_token_files(
         tokenizer = _tokenizer(tokenizer_path)
         doc_ids, documents, held = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = part.column(1).fill_null("").to_pylist()
-                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts)):
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).fill_null(""))):
                     doc_ids.append(doc_id)
                     documents.append(np.append(ids, np.int32(end_id)))
                     held += len(ids) + 1
