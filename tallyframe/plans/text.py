@@ -14,7 +14,7 @@ token (a per-task top-k on ``line_id``), so it never sorts the whole book.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.tokens import (
@@ -27,6 +27,7 @@ from tallyframe.functions.tokens import (
 )
 from tallyframe.operators.aggregate import frequencies, ranked, top_k
 from tallyframe.operators.sketch import approx_most_frequent
+from tallyframe.session import stored
 from tallyframe.sources.tables import read_table
 
 PREVIEW_TOKENS = 20
@@ -193,3 +194,38 @@ SELECT source, word, count(*) AS count
 FROM (SELECT source, unnest(string_split_regex(value, '{_WS}')) AS word FROM book_lines)
 WHERE word <> '' GROUP BY source, word
 """
+
+
+# --- keywords -----------------------------------------------------------------
+
+KEYWORDS = 20
+
+
+def keywords(lines: DataFrame) -> DataFrame:
+    """The 20 words that best set each source apart: count * ln(sources / sources with the word)."""
+    words = lines.select("source", F.explode(unicode_tokens(F.col("value"))).alias("word")).where("word != ''")
+    counts = stored(words.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count")), "book_words")
+    books = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    n_sources = counts.agg(F.countDistinct("source")).scalar()
+    scored = counts.join(books, "word").withColumn("n_sources", n_sources)
+    scored = scored.withColumn("score", F.col("count") * F.ln(F.col("n_sources") / F.col("n_books")))
+    best = Window.partitionBy("source").orderBy(F.round("score", 9).desc(), F.col("count").desc(), "word")
+    ranked_words = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= KEYWORDS)
+    return ranked_words.select("source", "rank", "word", "count", "n_books", "score")
+
+
+def book_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords of the books whose text files lie in folders ``source=<name>``."""
+    return keywords(spark.read.schema("value string, source string").text(folder))
+
+
+BOOK_KEYWORDS_SQL = """
+WITH w AS (SELECT source, unnest(regexp_split_to_array(lower(value), '[^\\p{L}\\p{N}_]+')) AS word FROM book_lines),
+c AS (SELECT source, word, count(*) AS count FROM w WHERE word <> '' GROUP BY ALL),
+s AS (
+  SELECT source, word, count, count(*) OVER (PARTITION BY word) AS n_books,
+         count * ln((SELECT count(DISTINCT source) FROM c) / count(*) OVER (PARTITION BY word)) AS score FROM c)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY round(score, 9) DESC, count DESC, word) AS INTEGER) AS rank,
+       word, count, n_books, score
+FROM s QUALIFY rank <= 20
+"""

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.aggregate import match_counts
-from tallyframe.sources.tables import read_table
+from tallyframe.operators.quarantine import failed_checks, write_with_quarantine
+from tallyframe.plans.ingest import MISSING_VALUE
+from tallyframe.sources.tables import READINGS, read_table
 
 MIN_TEMP_KIND = "TMIN"
 TENTHS_PER_DEGREE = 10.0
@@ -98,3 +100,62 @@ WITH d AS (
 SELECT station, day, tmax, tmin, CAST(tmax AS DOUBLE) - CAST(tmin AS DOUBLE) AS range
 FROM d WHERE tmax IS NOT NULL AND tmin IS NOT NULL
 """
+
+
+# --- climate from raw lines ---------------------------------------------------
+
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def monthly_climate(lines: DataFrame, path: str) -> DataFrame:
+    """Temperature means and precipitation per station and month, from comma-separated observation lines.
+
+    ``value`` holds one line with the eight fields of a reading. Lines without
+    eight fields, a real day and a value go to the quarantine table under
+    ``path``. Readings that failed a quality check are left out, and equal lines
+    count once.
+    """
+    fields = F.split("value", ",")
+    named = [F.get(fields, place).alias(field.name) for place, field in enumerate(READINGS.fields)]
+    parsed = lines.select("value", F.size(fields).alias("n_fields"), F.struct(*named).alias("field"))
+    day, number = F.col("field.day"), F.col("field.value")
+    date = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2)).try_cast("date")
+    reading = F.when(number.rlike(NUMBER), number.try_cast("double"))
+    bad = failed_checks(
+        [
+            ((F.col("n_fields") != len(READINGS.fields)) | F.col("value").rlike("[\\r\\n]"), "not one line of eight fields"),
+            (~F.coalesce(day.rlike(r"^[0-9]{8}\z") & date.isNotNull(), F.lit(False)), "no real day"),
+            (F.coalesce(F.abs(reading) == float("inf"), F.lit(True)) | (reading == MISSING_VALUE), "no value"),
+        ]
+    )
+    usable = write_with_quarantine(parsed, bad, path).valid
+    passed = usable.where((F.col("field.qflag") == "") & F.col("field.kind").isin("TMAX", "TMIN", "PRCP"))
+    readings = passed.select("value", "field").dropDuplicates(["value"]).select(
+        "field.station",
+        F.substring("field.day", 1, 6).cast("int").alias("month"),
+        F.col("field.day").alias("day"),
+        F.col("field.kind").alias("kind"),
+        (F.col("field.value").cast("double") / 10).alias("amount"),
+    )
+    of = lambda kind: F.when(F.col("kind") == kind, F.col("amount"))
+    return readings.groupBy("station", "month").agg(
+        F.avg(of("TMAX")).alias("mean_tmax"),
+        F.avg(of("TMIN")).alias("mean_tmin"),
+        F.sum(of("PRCP")).alias("precip_mm"),
+        F.countDistinct("day").alias("n_days"),
+    )
+
+
+STATION_MONTHLY_CLIMATE_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM readings
+  WHERE TRY_CAST(try_strptime(CAST(day AS VARCHAR), '%Y%m%d') AS DATE) IS NOT NULL AND length(CAST(day AS VARCHAR)) = 8
+    AND isfinite(value) AND value <> -9999 AND coalesce(qflag, '') = '' AND kind IN ('TMAX', 'TMIN', 'PRCP')
+    AND NOT regexp_matches(concat(station, mflag, sflag, obs_time), '[,\\r\\n]'))
+SELECT station, CAST(day // 100 AS INTEGER) AS month,
+       avg(CAST(CAST(value AS VARCHAR) AS DOUBLE) / 10) FILTER (WHERE kind = 'TMAX') AS mean_tmax,
+       avg(CAST(CAST(value AS VARCHAR) AS DOUBLE) / 10) FILTER (WHERE kind = 'TMIN') AS mean_tmin,
+       sum(CAST(CAST(value AS VARCHAR) AS DOUBLE) / 10) FILTER (WHERE kind = 'PRCP') AS precip_mm,
+       count(DISTINCT day) AS n_days
+FROM r GROUP BY station, day // 100
+"""

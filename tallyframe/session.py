@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -58,3 +58,10 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     deletes what an earlier run wrote.
     """
     return f"{checkpoint_root(spark)}/tallyframe/{label}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a table of its own and return that table, so that later steps don't compute it again."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -55,16 +55,24 @@ def write_sorted_delimited(
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: T.StructType | str, sep: str = "\t", header: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    sep: str = "\t",
+    header: bool = False,
+    escape: str = "\\",
 ) -> DataFrame:
     """Read delimited text with a declared schema; partition folders become columns.
 
+    ``escape`` is the character before a quote inside a quoted field.
+
     Fields that do not parse become null (the reader's permissive mode).
     """
     return (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", str(header).lower())
+        .option("escape", escape)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

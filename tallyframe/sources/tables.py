@@ -32,6 +32,13 @@ FILM_TITLES = T.StructType(
     ]
 )
 
+GENRE_LINES = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 PEOPLE = T.StructType(
     [
         T.StructField("person_id", T.LongType()),
@@ -88,6 +95,7 @@ NODE_NAMES = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "ratings": RATINGS,
     "film_titles": FILM_TITLES,
+    "genre_lines": GENRE_LINES,
     "people": PEOPLE,
     "purchases": PURCHASES,
     "readings": READINGS,
