@@ -4,8 +4,9 @@ Every loader reads with a declared schema (or, for the people CSV, with a
 header and inferred types, then casts to the declared types), tags each row
 with the checks it fails, and writes valid and quarantined rows in one pass
 (``tallyframe.operators.quarantine``). Valid plus quarantined rows always
-equal the input rows. Output folders are new for every run: they come from
-``fresh_dir`` unless the caller names one.
+equal the input rows; a small table beside the output holds the counts.
+Output folders are new for every run: they come from ``fresh_dir`` unless the
+caller names one.
 """
 
 from __future__ import annotations
@@ -27,8 +28,14 @@ log = logging.getLogger(__name__)
 MISSING_VALUE = -9999.0
 
 
-def _report(name: str, ingested: Ingested) -> Ingested:
-    log.info("%s: %s", name, ingested.counts())
+def write_counts(spark: SparkSession, path: str, counts: dict[str, int]) -> None:
+    """Write a load's counts as a table beside its output: ``outcome``, ``n_rows`` at ``<path>-counts``."""
+    log.info("%s: %s", path, counts)
+    spark.createDataFrame(list(counts.items()), "outcome string, n_rows long").coalesce(1).write.parquet(f"{path}-counts")
+
+
+def _report(ingested: Ingested) -> Ingested:
+    write_counts(ingested.valid.sparkSession, ingested.path, ingested.counts())
     return ingested
 
 
@@ -90,25 +97,25 @@ def load_people(people: DataFrame, path: str) -> Ingested:
 
 def ingest_people_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> Ingested:
     """Load a people CSV (header, inferred types) into a people table and a quarantine."""
-    return _report("people", load_people(people_from_csv(spark, csv_path), out_dir or fresh_dir(spark, "people")))
+    return _report(load_people(people_from_csv(spark, csv_path), out_dir or fresh_dir(spark, "people")))
 
 
 def ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean ratings table: valid rows unchanged, invalid rows quarantined with a reason."""
     ingested = load_ratings(read_table(spark, tables_dir, "ratings"), fresh_dir(spark, "ratings"))
-    return _report("ratings", ingested).valid
+    return _report(ingested).valid
 
 
 def ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean purchases table: rows with customer and amount, repeats kept."""
     ingested = load_purchases(read_table(spark, tables_dir, "purchases"), fresh_dir(spark, "purchases"))
-    return _report("purchases", ingested).valid
+    return _report(ingested).valid
 
 
 def ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean weather observations: rows with a day and a real value, all eight columns."""
     ingested = load_readings(read_table(spark, tables_dir, "readings"), fresh_dir(spark, "readings"))
-    return _report("readings", ingested).valid
+    return _report(ingested).valid
 
 
 # --- adjacency ----------------------------------------------------------------
@@ -153,8 +160,10 @@ def _lines_with_text(adjacency: DataFrame) -> DataFrame:
 
 def ingest_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edge table of the adjacency lines; bad node ids quarantined, rejected fields counted."""
-    edges, _, rejected = load_adjacency(spark, read_table(spark, tables_dir, "adjacency"), fresh_dir(spark, "adjacency"))
-    log.info("adjacency: %d rejected neighbour fields", rejected)
+    path = fresh_dir(spark, "adjacency")
+    edges, quarantined, rejected = load_adjacency(spark, read_table(spark, tables_dir, "adjacency"), path)
+    counts = {"edges": edges.count(), "quarantined lines": quarantined.count(), "rejected fields": rejected}
+    write_counts(spark, path, counts)
     return edges
 
 

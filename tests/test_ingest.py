@@ -93,3 +93,11 @@ def test_text_lines_keep_order_across_many_splits(spark, tmp_path):
     want = sorted([("big.txt", i + 1, v) for i, v in enumerate(big)]
                   + [("small.txt", 1, "é"), ("small.txt", 2, ""), ("small.txt", 3, "  x  ")])
     assert got == want
+
+
+def test_counts_are_written_beside_the_table(spark, tmp_path):
+    # People made up for the test.
+    (tmp_path / "people.csv").write_text("person_id,name,age,friends\n1,Ada,30,4\n2,Bo,,5\n3,Cy,20,6\n")
+    I.ingest_people_csv(spark, str(tmp_path / "people.csv"), str(tmp_path / "people"))
+    counts = spark.read.parquet(str(tmp_path / "people-counts")).collect()
+    assert {tuple(r) for r in counts} == {("valid", 2), ("quarantine", 1)}
