@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from tallyframe.plans import evaluation, graph, people, ratings, splits, spend, text, weather
+from tallyframe.plans import evaluation, films, graph, people, ratings, splits, spend, text, weather
 
 from conftest import data_dir
 
 BATCH_JOBS = {
     name: job
-    for module in (ratings, people, spend, weather, text, graph, splits, evaluation)
+    for module in (ratings, people, spend, weather, text, graph, splits, evaluation, films)
     for name, job in vars(module).items()
     if callable(job)
     and getattr(job, "__module__", "") == module.__name__
