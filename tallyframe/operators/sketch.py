@@ -36,7 +36,10 @@ def approx_most_frequent(
     sketches = values.groupBy("merge_group").agg(
         F.call_function("approx_top_k_accumulate", F.col(col), F.lit(items_tracked)).alias("sketch")
     )
-    merged = sketches.agg(F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(items_tracked)).alias("sketch"))
+    # Grouped by a constant, since combining fails without any sketch.
+    merged = sketches.groupBy(F.lit(0).alias("all_groups")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(items_tracked)).alias("sketch")
+    )
     top = merged.select(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k)).alias("top"))
     return (
         top.select(F.explode("top").alias("e"))
