@@ -71,7 +71,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def _edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end offset of every word; a word never reaches from one text into the next."""
     inside = _IS_WORD[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[bounds] = True
@@ -80,11 +81,6 @@ def _edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(inside & (~before | cut[:-1])), np.flatnonzero(inside & (~after | cut[1:])) + 1
 
 
-def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """First byte of every word; a word never reaches from one text into the next."""
-    return _edges(data, bounds)[0]
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_values: np.ndarray) -> np.ndarray:
     """Hash of each span of bytes, the same wherever the span stands.
 
@@ -99,7 +95,7 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Hash of every word, and the number of words of each text."""
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(bounds) - 1, np.int64)
-    starts, ends = _edges(data, bounds)
+    starts, ends = word_edges(data, bounds)
     return span_hashes(data, starts, ends, _BYTE_VALUES), np.diff(np.searchsorted(starts, bounds))
 
 

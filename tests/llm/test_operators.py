@@ -152,6 +152,17 @@ def test_repeated_passage_is_found_wherever_it_stands(spark):
         assert rows[row.doc_id][1].encode()[row.start : row.stop].decode().strip() in passage
 
 
+def test_common_phrases_in_earlier_texts_do_not_split_a_first_passage(spark):
+    rng = random.Random(11)
+    passage = _sentence(rng, 64).split(" ")
+    phrases = [" ".join(passage[at : at + 10]) for at in range(4, 60, 16)]
+    rows = [(i, f"{_sentence(rng, 9)} {phrase} {_sentence(rng, 9)}") for i, phrase in enumerate(phrases)]
+    rows += [(i, f"{_sentence(rng, 30)} {' '.join(passage)} {_sentence(rng, 30)}") for i in (10, 11)]
+    found = chunk_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.first_id, row.is_copy) for row in found} == {(10, 10, False), (11, 10, True)}
+    assert len(found) == 2 and all(row.words > 40 for row in found)
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     # Paths and texts are made up for the test.
     rows = [
