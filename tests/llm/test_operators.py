@@ -163,6 +163,15 @@ def test_common_phrases_in_earlier_texts_do_not_split_a_first_passage(spark):
     assert len(found) == 2 and all(row.words > 40 for row in found)
 
 
+def test_phrases_of_different_texts_are_no_passage(spark):
+    rng = random.Random(12)
+    text = _sentence(rng, 72).split(" ")
+    phrases = [" ".join(text[at : at + 18]) for at in range(0, 60, 6)]
+    rows = [(i, f"{_sentence(rng, 9)} {phrase} {_sentence(rng, 9)}") for i, phrase in enumerate(phrases)]
+    rows.append((50, " ".join(text)))
+    assert chunk_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect() == []
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     # Paths and texts are made up for the test.
     rows = [
