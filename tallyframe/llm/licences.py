@@ -16,6 +16,8 @@ from tallyframe.llm.text import lower_ascii, stored, whole
 SIMILARITY = 0.8
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 
+RESERVED = "LicenseRef-All-Rights-Reserved"  # no licence is granted
+
 # SPDX identifiers and the notices by which files usually state them.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -28,6 +30,8 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    (RESERVED, "All rights reserved."),
+    (RESERVED, "Copyright. All rights reserved."),
 ]
 
 
@@ -55,6 +59,11 @@ def _idf(total: Column, seen: Column) -> Column:
     return F.log((1 + total) / (1 + seen)) + 1
 
 
+def _preference() -> list[Column]:
+    """Sort order of matches: licences before reserved rights, then the most similar."""
+    return [(F.col("licence") == RESERVED).alias("reserved"), (-F.col("similarity")).alias("order")]
+
+
 def _candidate_lines(files: DataFrame, vocabulary: Column, similarity: float) -> DataFrame:
     """Lines that could reach the similarity: (id, line, terms).
 
@@ -73,7 +82,9 @@ def file_notices(files: DataFrame, notices: DataFrame, similarity: float = SIMIL
     """Best matching licence of each file that states one: (id, licence, similarity).
 
     ``files`` has id and text; ``notices`` has licence and notice, and is a
-    short list. Equal similarities go to the licence that sorts first.
+    short list. Equal similarities go to the licence that sorts first. Reserved
+    rights count only where the file states no licence, as many licences reserve
+    all other rights.
     """
     words = notices.select(F.explode(_terms(F.col("notice"))).alias("term")).distinct()
     vocabulary = F.array(*[F.lit(row.term) for row in words.orderBy("term").collect()])  # as long as the notices
@@ -89,7 +100,7 @@ def file_notices(files: DataFrame, notices: DataFrame, similarity: float = SIMIL
     products = products.agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
     cosines = products.join(lengths, ["id", "line"]).withColumn("similarity", F.round(F.col("product") / F.col("length"), 9))
     best = cosines.where(F.col("similarity") >= similarity).groupBy("id").agg(
-        F.min(F.struct((-F.col("similarity")).alias("order"), "licence", "similarity")).alias("best")
+        F.min(F.struct(*_preference(), "licence", "similarity")).alias("best")
     )
     return best.select("id", "best.licence", "best.similarity")
 
@@ -129,7 +140,7 @@ def scan_licences(
     )
     placed = stored(placed.join(own, "id", "left"), "placed_files")
     licensed = placed.where(F.col("name").rlike(LICENCE_FILE) & F.col("licence").isNotNull()).groupBy("folder")
-    licensed = licensed.agg(F.min(F.struct((-F.col("similarity")).alias("order"), "licence")).alias("best"))
+    licensed = licensed.agg(F.min(F.struct(*_preference(), "licence")).alias("best"))
     licensed = licensed.select(F.col("folder").alias("above"), F.col("best.licence").alias("folder_licence"))
     folders = placed.where(F.col("folder").isNotNull()).select("folder").distinct()
     nearest = folders.select("folder", F.posexplode(_folders_above(F.col("folder"))).alias("depth", "above"))

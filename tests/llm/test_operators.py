@@ -190,6 +190,19 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_reserved_rights_inherit_no_licence(spark):
+    # Paths and texts are made up for the test.
+    rows = [
+        (1, "a/LICENSE", "Released under the MIT License."),
+        (2, "a/x.py", "code\nAll rights reserved."),
+        (3, "a/y.py", "All rights reserved.\nLicensed under the Apache License, Version 2.0."),
+    ]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {row.doc_id: (row.licence, row.inherited_from) for row in found} == {
+        1: ("MIT", None), 2: (licences.RESERVED, None), 3: ("Apache-2.0", None)
+    }
+
+
 @pytest.mark.parametrize("count", [1, 255, 256, 257, 9000])
 def test_range_coder_round_trip(count):
     ids = np.minimum(np.random.default_rng(count).zipf(1.2, count), 49_000)
