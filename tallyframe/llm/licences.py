@@ -1,8 +1,8 @@
 """Which licence applies to each file of a tree of files.
 
 Every line of a file is compared with the wording of known licence notices by the
-cosine of their TF-IDF vectors. The vectors are sparse: a line's words outside all
-notices only add to its length. A file without a notice of its own inherits from
+cosine of their TF-IDF vectors, weighed by the number of files that hold each word.
+Only texts with a word that a match cannot lack are compared. A file without a notice of its own inherits from
 the nearest directory above it that has a licence file.
 """
 
@@ -40,19 +40,14 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(text), F.lit(r"[a-z0-9]+(?:\.[0-9]+)*"), F.lit(0))
 
 
-def _notice_vectors(notices: DataFrame, files: DataFrame, vocabulary: Column) -> DataFrame:
-    """Every notice's terms with their inverse document frequency over all files.
-
-    Columns: licence, notice, term, idf, and weight (scaled to length 1).
-    """
-    held = F.explode(F.array_intersect(_terms(F.col("text")), vocabulary)).alias("term")
-    seen = files.select(held).groupBy("term").agg(F.count(F.lit(1)).alias("files"))
-    terms = notices.select("notice", "licence", F.explode(_terms(F.col("notice"))).alias("term"))
+def _notice_vectors(notices: DataFrame, frequencies: DataFrame, total: int) -> DataFrame:
+    """Every notice's terms: licence, notice (a digest), term, weight (scaled to length 1), and files that hold the term."""
+    terms = notices.select("licence", F.sha2("notice", 256).alias("notice"), F.explode(_terms(F.col("notice"))).alias("term"))
     counts = terms.groupBy("notice", "licence", "term").agg(F.count(F.lit(1)).alias("tf"))
-    idf = _idf(F.lit(files.count()), F.coalesce("files", F.lit(0)))
-    weighed = counts.join(seen, "term", "left").withColumn("idf", idf)
-    length = F.sqrt(F.sum(F.pow(F.col("tf") * F.col("idf"), 2)).over(Window.partitionBy("notice", "licence")))
-    return weighed.select("licence", "notice", "term", "idf", (F.col("tf") * F.col("idf") / length).alias("weight"))
+    weighed = counts.join(frequencies, "term", "left").withColumn("files", F.coalesce("files", F.lit(0)))
+    weighed = weighed.withColumn("value", F.col("tf") * _idf(F.lit(total), F.col("files")))
+    length = F.sqrt(F.sum(F.pow("value", F.lit(2))).over(Window.partitionBy("notice", "licence")))
+    return weighed.select("licence", "notice", "term", "files", (F.col("value") / length).alias("weight"))
 
 
 def _idf(total: Column, seen: Column) -> Column:
@@ -64,18 +59,26 @@ def _preference() -> list[Column]:
     return [(F.col("licence") == RESERVED).alias("reserved"), (-F.col("similarity")).alias("order")]
 
 
-def _candidate_lines(files: DataFrame, vocabulary: Column, similarity: float) -> DataFrame:
-    """Lines that could reach the similarity: (id, line, terms).
+def _key_terms(vectors: DataFrame, similarity: float) -> str:
+    """Pattern of terms of which every text that reaches the similarity holds at least one.
 
-    ``k`` known terms are at most ``k`` times as long as one unknown term, so
-    more than ``k * k * (1 / similarity ** 2 - 1)`` different unknown terms are
-    too many.
+    The terms that a text shares with a notice must carry ``similarity ** 2`` of
+    the notice's squared weight. So of each notice those terms are taken, rare and
+    heavy ones first, without which less than that is left.
     """
-    lines = files.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("id", "line", _terms(F.col("content")).alias("terms"))
-    known = F.size(F.filter("terms", lambda term: F.array_contains(vocabulary, term)))
-    unknown = F.size(F.array_except("terms", vocabulary))
-    return lines.where((known > 0) & (unknown <= known * known * (1 / similarity**2 - 1)))
+    share = F.pow("weight", F.lit(2))
+    rare_first = Window.partitionBy("notice", "licence").orderBy((share / (1 + F.col("files"))).desc(), "term")
+    before = F.sum(share).over(rare_first.rowsBetween(Window.unboundedPreceding, -1))
+    keys = vectors.withColumn("before", F.coalesce(before, F.lit(0.0)))
+    keys = keys.where(1 - F.col("before") >= similarity**2 - 1e-9).select("term").distinct().orderBy("term")
+    terms = [row.term for row in keys.collect()]  # at most as long as the notices
+    whole_terms = [term.replace(".", r"\.") + ("" if "." in term else "(?![a-z0-9])") for term in terms]
+    return f"(?<![a-z])(?:{'|'.join(whole_terms)})" if terms else "(?!)"
+
+
+def _parts(text: Column) -> Column:
+    """The parts of a text that can be a notice: its lines."""
+    return F.array_distinct(F.split(text, "\n"))
 
 
 def file_notices(files: DataFrame, notices: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -86,19 +89,21 @@ def file_notices(files: DataFrame, notices: DataFrame, similarity: float = SIMIL
     rights count only where the file states no licence, as many licences reserve
     all other rights.
     """
-    words = notices.select(F.explode(_terms(F.col("notice"))).alias("term")).distinct()
-    vocabulary = F.array(*[F.lit(row.term) for row in words.orderBy("term").collect()])  # as long as the notices
-    vectors = stored(_notice_vectors(notices, files, vocabulary), "notice_vectors")
-    lines = _candidate_lines(files, vocabulary, similarity)
-    terms = lines.select("id", "line", F.explode("terms").alias("term")).groupBy("id", "line", "term")
-    terms = terms.agg(F.count(F.lit(1)).alias("tf"))
-    idf = terms.join(vectors.select("term", "idf").distinct(), "term", "left")
-    idf = idf.withColumn("value", F.col("tf") * F.coalesce("idf", _idf(F.lit(files.count()), F.lit(0)))).drop("idf", "tf")
-    idf = stored(idf, "line_vectors")
-    lengths = idf.groupBy("id", "line").agg(F.sqrt(F.sum(F.pow("value", F.lit(2)))).alias("length"))
-    products = idf.join(vectors.drop("idf"), "term").groupBy("id", "line", "licence", "notice")
+    total = files.count()
+    held = files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    frequencies = stored(held.groupBy("term").agg(F.count(F.lit(1)).alias("files")), "term_frequencies")
+    vectors = stored(_notice_vectors(notices, frequencies, total), "notice_vectors")
+    keys = _key_terms(vectors, similarity)
+    lowered = files.select("id", lower_ascii(F.col("text")).alias("text")).where(F.col("text").rlike(keys))
+    parts = lowered.select("id", F.posexplode(_parts(F.col("text"))).alias("part", "content"))
+    terms = parts.where(F.col("content").rlike(keys)).select("id", "part", F.explode(_terms(F.col("content"))).alias("term"))
+    terms = terms.groupBy("id", "part", "term").agg(F.count(F.lit(1)).alias("tf")).join(frequencies, "term")
+    terms = terms.select("id", "part", "term", (F.col("tf") * _idf(F.lit(total), F.col("files"))).alias("value"))
+    terms = stored(terms, "part_vectors")
+    lengths = terms.groupBy("id", "part").agg(F.sqrt(F.sum(F.pow("value", F.lit(2)))).alias("length"))
+    products = terms.join(vectors.drop("files"), "term").groupBy("id", "part", "licence", "notice")
     products = products.agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-    cosines = products.join(lengths, ["id", "line"]).withColumn("similarity", F.round(F.col("product") / F.col("length"), 9))
+    cosines = products.join(lengths, ["id", "part"]).withColumn("similarity", F.round(F.col("product") / F.col("length"), 9))
     best = cosines.where(F.col("similarity") >= similarity).groupBy("id").agg(
         F.min(F.struct(*_preference(), "licence", "similarity")).alias("best")
     )

@@ -203,6 +203,15 @@ def test_reserved_rights_inherit_no_licence(spark):
     }
 
 
+def test_ordinary_words_in_a_notice_weigh_little(spark):
+    # Paths and texts are made up for the test.
+    rows = [(i, f"{i}.txt", "This file is the one of many") for i in range(300)]
+    rows += [(i, f"{i}.txt", "Released under the MIT License.") for i in range(300, 310)]
+    rows.append((400, "x.py", "This file is released under the MIT License."))
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    assert {row.doc_id for row in found.where("licence = 'MIT'").collect()} == {*range(300, 310), 400}
+
+
 @pytest.mark.parametrize("count", [1, 255, 256, 257, 9000])
 def test_range_coder_round_trip(count):
     ids = np.minimum(np.random.default_rng(count).zipf(1.2, count), 49_000)
