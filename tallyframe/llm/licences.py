@@ -1,6 +1,7 @@
 """Which licence applies to each file of a tree of files.
 
-Every line of a file is compared with the wording of known licence notices by the
+Every file as a whole, each block between its blank lines and each line is compared
+with full licence texts and with the wording of usual notices, by the
 cosine of their TF-IDF vectors, weighed by the number of files that hold each word.
 Only texts with a word that a match cannot lack are compared. A file without a notice of its own inherits from
 the nearest directory above it that has a licence file.
@@ -8,6 +9,8 @@ the nearest directory above it that has a licence file.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +33,37 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+        "required by applicable law or agreed to in writing, software distributed under the License is distributed on "
+        'an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for '
+        "the specific language governing permissions and limitations under the License.",
+    ),
+    *[
+        (
+            f"GPL-{version}.0",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at "
+            "your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT "
+            "ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See "
+            "the GNU General Public License for more details. You should have received a copy of the GNU General Public "
+            "License along with this program. If not, see <https://www.gnu.org/licenses/>.",
+        )
+        for version in (2, 3)
+    ],
     (RESERVED, "All rights reserved."),
     (RESERVED, "Copyright. All rights reserved."),
 ]
 
 
+def known_notices() -> list[tuple[str, str]]:
+    """``NOTICES`` and the full licence texts beside this module, each file named by its identifier."""
+    texts = resources.files("tallyframe.llm").joinpath("licence_texts").iterdir()
+    return NOTICES + sorted((text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in texts)
+
+
 def _terms(text: Column) -> Column:
     """Lower-cased runs of ASCII letters, digits and inner dots, so that version numbers stay whole."""
     return F.regexp_extract_all(lower_ascii(text), F.lit(r"[a-z0-9]+(?:\.[0-9]+)*"), F.lit(0))
@@ -77,8 +106,9 @@ def _key_terms(vectors: DataFrame, similarity: float) -> str:
 
 
 def _parts(text: Column) -> Column:
-    """The parts of a text that can be a notice: its lines."""
-    return F.array_distinct(F.split(text, "\n"))
+    """The parts of a text that can be a notice: all of it, the blocks between blank lines, and the lines."""
+    blocks = F.split(text, r"\n[ \t\r]*\n")
+    return F.array_distinct(F.concat(F.array(text), blocks, F.split(text, "\n")))
 
 
 def file_notices(files: DataFrame, notices: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -131,10 +161,10 @@ def scan_licences(
     ``inherited_from`` names that folder ("" is the top) and ``similarity`` is
     null. Files with neither have a null licence, as have files with a null path
     and no notice. Of several licence files in a folder the best match counts, then
-    the licence that sorts first. ``notices`` defaults to ``NOTICES``.
+    the licence that sorts first. ``notices`` defaults to ``known_notices()``.
     """
     if notices is None:
-        notices = files.sparkSession.createDataFrame(NOTICES, "licence string, notice string")
+        notices = files.sparkSession.createDataFrame(known_notices(), "licence string, notice string")
     known = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), whole(F.col(text_col)).alias("text"))
     own = stored(file_notices(known.select("id", "text"), notices, similarity), "file_notices")
     placed = known.select(

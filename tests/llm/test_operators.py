@@ -212,6 +212,20 @@ def test_ordinary_words_in_a_notice_weigh_little(spark):
     assert {row.doc_id for row in found.where("licence = 'MIT'").collect()} == {*range(300, 310), 400}
 
 
+def test_full_licence_texts_and_headers_are_known(spark):
+    # Paths, holders and programs are made up for the test.
+    full = dict(licences.known_notices()[len(licences.NOTICES) :])
+    header = dict(licences.NOTICES[:11])["Apache-2.0"]
+    lines = "\n".join("# " + " ".join(header.split(" ")[at : at + 9]) for at in range(0, 99, 9))
+    rows = [(i, f"{name}/LICENSE", f"Copyright (c) 2020 Ann Onym\n\n{text}") for i, (name, text) in enumerate(full.items())]
+    rows += [(100 + i, f"{name}/x.py", "code") for i, name in enumerate(full)]
+    rows.append((200, "y.py", f"# Copyright 2020 Ann Onym\n{lines}\n\nimport os\n" + "print(os.name)\n" * 50))
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {row.path: row.licence for row in found} == {
+        **{f"{name}/{file}": name for name in full for file in ("LICENSE", "x.py")}, "y.py": "Apache-2.0"
+    }
+
+
 @pytest.mark.parametrize("count", [1, 255, 256, 257, 9000])
 def test_range_coder_round_trip(count):
     ids = np.minimum(np.random.default_rng(count).zipf(1.2, count), 49_000)
