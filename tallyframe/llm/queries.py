@@ -15,10 +15,13 @@ from tallyframe.llm import (
     chunk_dedup,
     decontaminate,
     exact_dedup,
+    fill_in_middle,
+    language_id,
     line_dedup,
     mixing,
     quality,
     similarity_join,
+    source_divergence,
     token_files,
     warc,
 )
@@ -97,3 +100,31 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group of equal texts that each document belongs to; the newest document stays."""
     return exact_dedup.exact_copies(read(spark, sf_dir, "documents"), keep="largest")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document by its text, with a quarter of the known languages held out to measure it."""
+    docs = read(spark, sf_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language_id.fit_languages(docs.where(~held_out))
+    return language_id.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words most typical of each."""
+    return source_divergence.source_divergence(read(spark, sf_dir, "documents"))
+
+
+def middle_out_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training and list digests of the results and of the texts rebuilt from them."""
+    made = fill_in_middle.fill_in_middle(read(spark, sf_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
