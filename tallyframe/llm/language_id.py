@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.shingles import text_slices
 from tallyframe.llm.text import stored
 
-TRAIN_ROWS = 16_000  # labelled texts, about, that the weights are fitted on
+TRAIN_ROWS = 8_000  # labelled texts, about, that the weights are fitted on
 UNKNOWN = "und"
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
@@ -172,45 +172,55 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=0)
 
 
-def _train(rows: DataFrame, languages: int) -> np.ndarray:
+def _examples(texts: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Buckets, their weights and the language's number of each text of a shard."""
+    buckets, weights = texts.field("buckets"), texts.field("weights")
+    for at, label in enumerate(texts.field("label").to_pylist()):
+        yield buckets[at].values.to_numpy(), weights[at].values.to_numpy().astype(np.float64), label
+
+
+def _train(shards: DataFrame, languages: int) -> np.ndarray:
     """Weights per language and bucket."""
     leader = Leader(languages)
 
-    def shard_changes(shard: pa.Table) -> pa.Table:
-        local = Leader(languages)
-        local.gradient[:], local.squared[:] = leader.gradient, leader.squared
-        shard = shard.sort_by([("turn", "ascending"), ("label", "ascending")])
-        for buckets, weights, label in zip(shard["buckets"], shard["weights"], shard["label"].to_pylist()):
-            local.learn(buckets.values.to_numpy(), weights.values.to_numpy().astype(np.float64), label)
-        gradient = (local.gradient - leader.gradient).ravel()
-        squared = (local.squared - leader.squared).ravel()
-        changed = np.flatnonzero(squared)
-        return pa.table({"place": changed, "gradient": gradient[changed], "squared": squared[changed]})
-
-    shards = rows.select("shard").distinct().count()
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in batch.column(0):
+                local = Leader(languages)
+                local.gradient[:], local.squared[:] = leader.gradient, leader.squared
+                for buckets, values, label in _examples(texts.values):
+                    local.learn(buckets, values, label)
+                gradient = (local.gradient - leader.gradient).ravel()
+                squared = (local.squared - leader.squared).ravel()
+                changed = np.flatnonzero(squared)
+                columns = [pa.array(changed), pa.array(gradient[changed]), pa.array(squared[changed])]
+                yield pa.record_batch(columns, names=["place", "gradient", "squared"])
+
+    number = shards.count()
     for _ in range(ROUNDS):
-        changes = rows.groupBy("shard").applyInArrow(shard_changes, "place long, gradient double, squared double")
-        summed = changes.groupBy("place").agg(F.sum("gradient").alias("gradient"), F.sum("squared").alias("squared"))
+        changed = shards.select("texts").mapInArrow(changes, "place long, gradient double, squared double")
+        summed = changed.groupBy("place").agg(F.sum("gradient").alias("gradient"), F.sum("squared").alias("squared"))
         found = summed.toArrow()  # at most one row per weight of the model
         place = found["place"].to_numpy()
-        leader.gradient.ravel()[place] += found["gradient"].to_numpy() / shards
-        leader.squared.ravel()[place] += found["squared"].to_numpy() / shards
+        leader.gradient.ravel()[place] += found["gradient"].to_numpy() / number
+        leader.squared.ravel()[place] += found["squared"].to_numpy() / number
     return leader.weights()
 
 
-def _temperature(rows: DataFrame, weights: np.ndarray) -> float:
-    """The divisor of scores under which the labels of ``rows`` are likeliest."""
+def _temperature(shards: DataFrame, weights: np.ndarray) -> float:
+    """The divisor of scores under which the labels of ``shards`` are likeliest."""
     choices = np.geomspace(0.05, 20.0, 61)
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(choices))
         for batch in batches:
-            for buckets, values, label in zip(batch.column(0), batch.column(1), batch.column(2).to_pylist()):
-                scores = weights[:, buckets.values.to_numpy()] @ values.values.to_numpy()
-                total -= np.log(np.maximum(softmax(scores[:, None] / choices)[label], 1e-300))
+            for texts in batch.column(0):
+                for buckets, values, label in _examples(texts.values):
+                    scores = weights[:, buckets] @ values
+                    total -= np.log(np.maximum(softmax(scores[:, None] / choices)[label], 1e-300))
         yield pa.record_batch([pa.array(np.arange(len(choices))), pa.array(total)], names=["choice", "loss"])
 
-    lost = rows.select("buckets", "weights", "label").mapInArrow(losses, "choice long, loss double")
+    lost = shards.select("texts").mapInArrow(losses, "choice long, loss double")
     best = lost.groupBy("choice").agg(F.sum("loss").alias("loss")).orderBy(F.round("loss", 6), "choice").first()
     return float(choices[best.choice]) if best and best.loss > 0 else 1.0
 
@@ -263,10 +273,13 @@ def fit_languages(
         lambda batches: (_features(batch, idf) for batch in batches),
         "buckets array<int>, weights array<float>, label int, turn long",
     )
+    # A shard is one row: its size is bounded, and rounds then read the shards without a shuffle.
     part = F.pmod(F.xxhash64("turn"), F.lit(SHARDS * CALIBRATION_SHARE))
-    rows = stored(rows.withColumn("shard", F.when(part >= SHARDS, part % SHARDS).otherwise(-1)), "language_training")
-    weights = _train(rows.where("shard >= 0"), len(languages))
-    temperature = _temperature(rows.where("shard < 0"), weights)
+    shard = F.when(part >= SHARDS, part % SHARDS).otherwise(-1).alias("shard")
+    texts_of = F.sort_array(F.collect_list(F.struct("turn", "label", "buckets", "weights"))).alias("texts")
+    shards = stored(rows.groupBy(shard).agg(texts_of), "language_training")
+    weights = _train(shards.where("shard >= 0"), len(languages))
+    temperature = _temperature(shards.where("shard < 0"), weights)
     return LanguageModel(languages, (weights * idf * SCALE / temperature).astype(np.float32))
 
 
