@@ -2,7 +2,7 @@
 
 Every document becomes a sparse vector of word counts over a vocabulary that each
 language has for itself: the words that enough of its documents hold. One count
-vectorizer makes all vocabularies at once, because words carry their language.
+vectorizer knows the words of all languages; each language's sums keep its own.
 Summed vectors per source give each word a smoothed share, in billionths, of the
 source's words. The distance of two sources adds up
 ``floor((p - q)^2 / (p + q))`` over all words of the vocabulary.
@@ -27,7 +27,6 @@ from tallyframe.session import fresh_dir
 NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII characters that are no letters
 BILLION = 1_000_000_000
 WHOLE_VOCABULARY = (1 << 31) - 1
-BREAK = "\n"  # stands between a word and its language; no word holds it
 
 
 def share(count: str, total: str, words: str) -> Column:
@@ -41,27 +40,24 @@ def distance(p: str, q: str) -> Column:
 
 
 def _word_counts(texts: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """Occurrences of kept words: (lang, source, place, n), and the vocabularies: (place, lang, word)."""
+    """Occurrences of kept words: (lang, source, place, n), and the vocabularies: (lang, place, word)."""
     spark = texts.sparkSession
-    tagged = F.transform(
-        F.array_remove(F.split(lower_ascii(F.col("text")), NO_LETTERS), ""), lambda word: F.concat("lang", F.lit(BREAK), word)
-    )
-    rows = texts.select("lang", "source", tagged.alias("words"))
-    # The vectorizer refuses an empty vocabulary, so a word that no language has is always in it.
-    filler = spark.range(min_docs).select(F.array(F.lit("")).alias("words"))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", minDF=float(min_docs), vocabSize=WHOLE_VOCABULARY)
-    model = vectorizer.fit(rows.select("words").unionByName(filler))
+    rows = texts.select("lang", "source", F.array_remove(F.split(lower_ascii(F.col("text")), NO_LETTERS), "").alias("words"))
+    held = rows.select("lang", F.explode(F.array_distinct("words")).alias("word")).groupBy("lang", "word").count()
+    kept = stored(held.where(F.col("count") >= min_docs).select("lang", "word"), "kept_words")
+    # The vectorizer refuses an empty vocabulary, so the empty word, which no language has, is always in it.
+    known = kept.select("word").unionByName(spark.range(1).select(F.lit("").alias("word")))
+    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", minDF=1.0, vocabSize=WHOLE_VOCABULARY)
+    model = vectorizer.fit(known.select(F.array("word").alias("words")))
     path = fresh_dir(spark, "vocabulary")
     model.save(path)
-    terms = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("place", "term"))
-    word = F.substring_index("term", BREAK, -1)
-    lang = F.expr("left(term, length(term) - length(substring_index(term, '\\n', -1)) - 1)")
-    vocabulary = terms.where(F.col("term") != "").select("place", lang.alias("lang"), word.alias("word"))
+    places = spark.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("place", "word"))
+    vocabulary = stored(kept.join(places, "word").select("lang", "place", "word"), "vocabulary_words")
 
     vector = F.unwrap_udt("counts")
-    entries = F.explode(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))).alias("entry")
-    found = model.transform(rows).select("lang", "source", entries).groupBy("lang", "source", "entry.place")
-    return found.agg(F.sum("entry.n").cast("long").alias("n")), vocabulary
+    entries = model.transform(rows).select("lang", "source", vector["values"].alias("times"), F.posexplode(vector["indices"]).alias("at", "place"))
+    summed = entries.groupBy("lang", "source", "place").agg(F.sum(F.get("times", F.col("at"))).cast("long").alias("n"))
+    return summed.join(vocabulary.select("lang", "place"), ["lang", "place"]), vocabulary
 
 
 def source_divergence(
@@ -88,7 +84,6 @@ def source_divergence(
     texts = docs.select(*[whole(F.col(column)).alias(name) for column, name in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))])
     counts, vocabulary = _word_counts(texts, min_docs)
     counts = stored(counts, "source_words")
-    vocabulary = stored(vocabulary, "vocabulary_words")
 
     # One row per source and language: its total, the size of the vocabulary, and the share of a word it lacks.
     sizes = vocabulary.groupBy("lang").agg(F.count("word").alias("words"))
@@ -97,7 +92,7 @@ def source_divergence(
     groups = groups.select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("words", F.lit(0)).alias("words"))
     groups = stored(groups.withColumn("none", share("0", "total", "words")), "sources")
 
-    shares = counts.join(groups, ["lang", "source"]).withColumn("p", share("n", "total", "words"))
+    shares = stored(counts.join(groups, ["lang", "source"]).withColumn("p", share("n", "total", "words")), "word_shares")
     found = _pairs(groups, shares).unionByName(_terms(groups, shares, vocabulary, top))
     place = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
     ranked = found.withColumn("rank", place)
@@ -130,9 +125,9 @@ def _terms(groups: DataFrame, shares: DataFrame, vocabulary: DataFrame, top: int
     """The ``top`` words of each source that are more frequent there than in the whole language."""
     whole_lang = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
     in_lang = shares.groupBy("lang", "place").agg(F.sum("n").alias("lang_n"), F.first("words").alias("lang_words"))
-    in_lang = in_lang.join(whole_lang, "lang").select("place", share("lang_n", "lang_total", "lang_words").alias("q"))
-    words = vocabulary.select("place", F.col("word").alias("item"))
-    typical = shares.join(in_lang, "place").where("p > q").join(words, "place")
+    in_lang = in_lang.join(whole_lang, "lang").select("lang", "place", share("lang_n", "lang_total", "lang_words").alias("q"))
+    words = vocabulary.withColumnRenamed("word", "item")
+    typical = shares.join(in_lang, ["lang", "place"]).where("p > q").join(words, ["lang", "place"])
     found = typical.select("lang", "source", F.lit("term").alias("part"), "item", distance("p", "q").alias("value"))
     place = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     return found.withColumn("rank", place).where(F.col("rank") <= top).drop("rank")
