@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import exact_mean_half_up_2, exact_mean_truncated
 from tallyframe.operators.aggregate import frequencies
+from tallyframe.sources.records import query
 from tallyframe.sources.tables import read_table
 
-COHORT_VIEW = "people"
+COHORT_VIEW = "cohort_people"
 UNDER_AGE = 21
 TEEN_FROM, TEEN_TO = 13, 25
 
@@ -99,6 +100,26 @@ def teen_cohort_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_by_sql(spark, _people(spark, tables_dir))
 
 
+ABOVE_AGE_MEAN_QUERY = """
+WITH means AS (SELECT age, avg(friends) AS age_mean FROM people_with_friends GROUP BY age)
+SELECT person_id, name, p.age, friends, age_mean
+FROM people_with_friends p JOIN means ON p.age = means.age
+WHERE friends > age_mean
+"""
+
+
+def people_above_age_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People with more friends than the average of their age, in SQL over one cached view that both of its scans share."""
+    known = _people(spark, tables_dir).where("age IS NOT NULL AND friends IS NOT NULL")
+    return query(spark, ABOVE_AGE_MEAN_QUERY, cache=True, people_with_friends=known)
+
+
+PEOPLE_ABOVE_AGE_MEAN_SQL = """
+SELECT person_id, name, age, friends, age_mean
+FROM (SELECT *, avg(friends) OVER (PARTITION BY age) AS age_mean FROM people WHERE age IS NOT NULL AND friends IS NOT NULL)
+WHERE friends > age_mean
+"""
+
 FRIENDS_MEAN_TRUNCATED_SQL = """
 SELECT age, CAST(trunc(sum(friends)::DOUBLE / count(friends)) AS BIGINT) AS mean_friends
 FROM people WHERE age IS NOT NULL GROUP BY age ORDER BY age

@@ -32,8 +32,7 @@ def top_films(spark: SparkSession, ratings_path: str, titles_path: str) -> DataF
     Rating lines are tab-separated in the order of the ratings table. The title
     file is Latin-1, ``id|title``; the last line of a film wins.
     """
-    lines = parse_records(spark.read.text(ratings_path), _fields(RATINGS), sep="\t", strict=False)
-    top = ratings.most_active(lines, "item_id", ratings.TOP_FILMS)
+    top = ratings.most_active(read_delimited(spark, ratings_path, RATINGS), "item_id", ratings.TOP_FILMS)
     titles = read_lookup(spark, titles_path).select(F.col("id").alias("item_id"), F.col("name").alias("title"))
     named = top.join(titles, "item_id", "left")
     return named.select("item_id", "count", "title").orderBy(F.col("count").desc(), "item_id")

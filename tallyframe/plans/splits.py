@@ -186,8 +186,14 @@ def write_holdouts(ratings: DataFrame, path: str) -> None:
 
 
 def read_split_files(spark: SparkSession, path: str, set_col: str, set_type: str) -> DataFrame:
-    """Rows of all split files with their set and side; a line of empty fields is a row of nulls."""
-    lines = spark.read.schema(f"value string, {set_col} {set_type}, split string").text(path)
+    """Rows of all split files with their set and side; a line of empty fields is a row of nulls.
+
+    A table without rows leaves no folders, and so no columns for the set and the side.
+    """
+    lines = spark.read.text(path)
+    for name in {set_col, "split"} - set(lines.columns):
+        lines = lines.withColumn(name, F.lit(None).cast("string"))
+    lines = lines.withColumn(set_col, F.col(set_col).cast(set_type))
     fields = F.split("value", "\t")
     types = ["long", "long", "int", "long"]
     values = [F.get(fields, i).try_cast(kind).alias(name) for i, (name, kind) in enumerate(zip(FILE_FIELDS, types))]
