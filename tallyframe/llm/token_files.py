@@ -33,7 +33,7 @@ from tallyframe.llm.text import shuffle_partitions, stored
 MAGIC = b"TKB1"
 HEADER = struct.Struct("<4s7I")
 BLOCK_IDS = 1 << 20  # a block is closed once it holds this many ids
-MEMO_WORDS = 1_000_000  # words whose ids a worker remembers, about 200 MB
+MEMO_WORDS = 200_000  # words whose ids a task remembers at a time, about 40 MB
 # Latin and Cyrillic letters that stay single letters when normalised and lower-cased.
 PLAIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u0400-\u0481]+")
 # Byte-level models write a byte as the Latin-1 character of its number if that can
@@ -47,7 +47,8 @@ class WordTokenizer:
 
     Arrow cuts the texts at spaces, and each distinct word of a batch is looked up
     once. A stem, the word without ASCII punctuation at its end, is encoded only
-    once as long as the worker remembers it.
+    once as long as it is remembered. Only plain letters are parted from punctuation:
+    others may leave a mark when they are normalised, which belongs to what follows.
     """
 
     def __init__(self, path: str) -> None:
@@ -85,7 +86,7 @@ class WordTokenizer:
         if ids is not None:
             return ids
         stem = word.rstrip(string.punctuation)
-        if len(stem) == len(word) or not stem or not stem[-1].isalpha() or "<|" in word:
+        if len(stem) == len(word) or not PLAIN_WORD.fullmatch(stem[-1:]) or "<|" in word:
             return self._learn(word)
         ids = self.known.get(stem)
         return (self._learn(stem) if ids is None else ids) + self._ids_of(word[len(stem) :])
@@ -109,7 +110,7 @@ _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
 def _tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer, kept from one task to the next."""
+    """The worker's tokenizer, kept from one task to the next; the words it knows are not."""
     if path not in _TOKENIZERS:
         _TOKENIZERS[path] = WordTokenizer(path)
     return _TOKENIZERS[path]
@@ -169,6 +170,8 @@ def write_token_files(
                         doc_ids, documents, held = [], [], 0
         if documents:
             yield _one_binary(pack_block(doc_ids, documents, tokenizer.vocabulary))
+        tokenizer.known = {}
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = rows.repartitionByRange(shuffle_partitions(docs), "id").sortWithinPartitions("id")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyframe.llm import (
@@ -99,7 +101,9 @@ def test_near_duplicates(docs, texts):
                     group[i] = group[j] = min(group[i], group[j])
         if group == before:
             break
-    found = {row[0]: (row[1], row[2]) for row in similarity_join.near_duplicates(docs).collect()}
+    groups = similarity_join.near_duplicates(docs)
+    assert groups.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint")]
+    found = {row[0]: (row[1], row[2]) for row in groups.collect()}
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
@@ -244,6 +248,15 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
         start += len(ids)
 
 
+def test_every_letter_before_punctuation_gets_the_ids_of_the_tokenizer():
+    encoder = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    letters = [chr(code) for code in range(0x20000) if chr(code).isalpha()]
+    words = [f"a{letter}{mark}" for letter, mark in zip(letters, itertools.cycle([".", ",", "!)", "'s", "-a"]))]
+    words += [f"{letter}." for letter in letters if ord(letter) < 0x3000]
+    wanted = [found.ids for found in encoder.tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(words))] == wanted
+
+
 def test_damaged_token_block_is_refused():
     block = bytearray(token_files.pack_block([1], [np.arange(50)], 100))
     block[-1] ^= 1
