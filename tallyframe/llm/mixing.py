@@ -18,6 +18,8 @@ Documents are read once. Sources, sizes and multipliers stay distributed.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +105,8 @@ def _tilts(cells: DataFrame, sources: DataFrame) -> DataFrame:
         state = state.drop("error")
         if worst is None or worst < TOLERANCE:
             break
+    else:
+        warnings.warn(f"a source's words still miss their target by {worst:.1%} after {MAX_STEPS} steps")
     return state.select("source_no", "tilt")
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 4 << 20  # texts hashed together; one longer text is a slice of its own
+SLICE_BYTES = 1 << 20  # texts hashed together; one longer text is a slice of its own
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240607))
 _LOWER = np.arange(256)
@@ -38,19 +38,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-class _PowerTable:
-    """Powers of the hash base and of its inverse, extended when a longer slice arrives."""
+_SLICE_POWERS = _powers(_BASE, SLICE_BYTES), _powers(_INVERSE, SLICE_BYTES)
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            self.up, self.down = _powers(_BASE, n), _powers(_INVERSE, n)
-        return self.up[:n], self.down[:n]
-
-
-_TABLE = _PowerTable()
+def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse. Those for a longer text are not kept."""
+    if n > SLICE_BYTES:
+        return _powers(_BASE, n), _powers(_INVERSE, n)
+    return _SLICE_POWERS[0][:n], _SLICE_POWERS[1][:n]
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -86,7 +81,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_val
 
     ``byte_values`` gives each byte's 64-bit value; other values give an independent hash.
     """
-    up, down = _TABLE.upto(len(data))
+    up, down = _power_tables(len(data))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(byte_values[data] * up)))
     return mix((sums[ends] - sums[starts]) * down[starts])
 

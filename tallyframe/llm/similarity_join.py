@@ -40,7 +40,7 @@ NODE = 256  # texts of an inner node
 BITMAP_LONGS = 16
 SAMPLE = 16  # one document in so many is read to learn which shingles are frequent
 FREQUENT = 3  # times a shingle occurs in that sample to count as frequent
-MAX_FREQUENT_BITS = 1 << 30
+MAX_FREQUENT_BITS = 1 << 28  # a bitmap of 32 MB
 
 SIGNATURE = "id long, n int, set1 long, set2 long, bits array<long>, prefix array<long>"
 
@@ -76,18 +76,14 @@ def _frequent_shingles(texts: DataFrame) -> np.ndarray:
     counted = sample.mapInArrow(hashes, "h long").groupBy("h").agg(F.count(F.lit(1)).alias("docs"))
     frequent = stored(counted.where(F.col("docs") >= FREQUENT).select("h"), "frequent_shingles")
     bits = min(MAX_FREQUENT_BITS, max(1 << 20, 1 << (64 * frequent.count()).bit_length()))
-    place = F.col("h").bitwiseAND(F.lit(bits - 1))
+    place = F.col("h").bitwiseAND(F.lit(bits - 1)) + 1  # Spark numbers positions from 1
     parts = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")
     )
-    bitmap = np.zeros(bits // 8 + 4096, dtype=np.uint8)
+    bitmap = np.zeros(bits // 8, dtype=np.uint8)
     for part, content in parts.collect():  # at most bits / 32768 rows of 4 KB
-        # Bucket numbers start at 1 for positions from 1, so position 0 alone lies in bucket 0.
-        start = max(0, part - 1) * 4096
-        bitmap[start : start + 4096] |= np.frombuffer(content, dtype=np.uint8)
-    # Bit positions count from (place - 1) within a bucket; undo that shift so that bit ``place`` is set.
-    spread = np.unpackbits(bitmap, bitorder="little")
-    return np.packbits(np.concatenate((spread[-1:], spread[: bits - 1])), bitorder="little")
+        bitmap[(part - 1) * 4096 : part * 4096] = np.frombuffer(content, dtype=np.uint8)
+    return bitmap
 
 
 def _signatures(texts: DataFrame, rename: FrequentFirst, percent: int) -> DataFrame:
@@ -96,6 +92,7 @@ def _signatures(texts: DataFrame, rename: FrequentFirst, percent: int) -> DataFr
             for first, hashes, sizes in shingle_sets(batch.column(1), rename=rename):
                 ids = batch.column(0).slice(first, len(sizes))
                 yield _signature_batch(ids, hashes, sizes, percent)
+        pa.default_memory_pool().release_unused()
 
     return texts.select("id", "text").mapInArrow(sign, SIGNATURE)
 
@@ -251,6 +248,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                     shared = len(np.intersect1d(x, y, assume_unique=True))
                     keep.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        pa.default_memory_pool().release_unused()
 
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -308,7 +306,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = _joined(components, _verified(_open_node_pairs(members, percent), texts, percent))
 
     return classes.join(components.withColumnRenamed("id", "first"), "first", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
+        F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
 
 
