@@ -5,6 +5,10 @@ documents of poor quality go, one document of each group of near duplicates
 stays, documents that hold benchmark items go, sources are mixed to their
 weights by repeating or leaving out documents, and the result is written as token
 files.
+
+In every step null texts count as empty ones, equal rows are treated alike, an empty table
+gives an empty table, and columns beyond those of the documents table are kept. Empty texts stay
+unless the quality rules reject them. Ids must be unique until sources are mixed.
 """
 
 from __future__ import annotations
@@ -39,9 +43,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights; copies are equal rows."""
-    copies = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS, queries.MIXTURE_SIZE).select("doc_id", "copies")
-    repeated = docs.join(copies.where("copies > 0"), "doc_id")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    mixed = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS, queries.MIXTURE_SIZE)
+    times = "copies"
+    while times.lower() in map(str.lower, docs.columns):  # a name that no column of the documents has
+        times += "_"
+    taken = mixed.where("copies > 0").select("doc_id", F.col("copies").cast("int").alias(times))
+    repeated = docs.join(taken, "doc_id").withColumn(times, F.explode(F.array_repeat(F.lit(1), F.col(times))))
+    return repeated.select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
