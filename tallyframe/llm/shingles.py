@@ -8,6 +8,7 @@ numpy prefix sums, so no Python code runs per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +39,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-_SLICE_POWERS = _powers(_BASE, SLICE_BYTES), _powers(_INVERSE, SLICE_BYTES)
+@cache
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse that are enough for a slice, made once per worker."""
+    return _powers(_BASE, SLICE_BYTES), _powers(_INVERSE, SLICE_BYTES)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse. Those for a longer text are not kept."""
     if n > SLICE_BYTES:
         return _powers(_BASE, n), _powers(_INVERSE, n)
-    return _SLICE_POWERS[0][:n], _SLICE_POWERS[1][:n]
+    up, down = _slice_powers()
+    return up[:n], down[:n]
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
