@@ -87,18 +87,25 @@ def _compactions_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}.compacted"
 
 
-def _latest_compaction(spark: SparkSession, table_path: str, full: T.StructType) -> int | None:
-    """The highest batch id folded into a compaction, from the folder names alone."""
+def _latest_compaction(
+    spark: SparkSession, table_path: str, full: T.StructType, before: int | None = None
+) -> int | None:
+    """The highest batch id folded into a compaction (one below ``before`` if given), from the folder names alone."""
     try:
         files = spark.read.schema(full).parquet(_compactions_path(table_path)).inputFiles()
     except AnalysisException:
         return None
     found = [int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))]
-    return max(found) if found else None
+    return max((upto for upto in found if before is None or upto < before), default=None)
 
 
-def read_update_log(spark: SparkSession, table_path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """The current result of an update-log table: per key (nulls included), its latest row."""
+def read_update_log(
+    spark: SparkSession, table_path: str, schema: T.StructType, keys: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """The current result of an update-log table: per key (nulls included), its latest row.
+
+    With ``before``, only batches with smaller ids count: what the table held when that batch began.
+    """
     values = [f.name for f in schema.fields if f.name not in keys]
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
     try:
@@ -106,7 +113,9 @@ def read_update_log(spark: SparkSession, table_path: str, schema: T.StructType,
     except AnalysisException:
         # No micro-batch has written yet: the result is empty.
         log = spark.createDataFrame([], full)
-    upto = _latest_compaction(spark, table_path, full)
+    if before is not None:
+        log = log.where(F.col(BATCH_ID) < before)
+    upto = _latest_compaction(spark, table_path, full, before)
     if upto is not None:
         compacted = spark.read.schema(full).parquet(f"{_compactions_path(table_path)}/upto={upto}")
         log = compacted.unionByName(log.where(F.col(BATCH_ID) > upto))

@@ -10,6 +10,7 @@ import pytest
 from tallyframe.plans import graph, ratings, text, weather
 from tallyframe.sources.tables import SCHEMAS, read_table
 from tallyframe.streaming import jobs as J
+from tallyframe.streaming import sessions
 from tallyframe.streaming.running import read_file_stream, read_update_log, start_update_log
 
 from conftest import assert_rows_match, data_dir, duck_rows
@@ -22,6 +23,7 @@ QUERIES = {
     "stream_spend_totals": (J.stream_spend_totals, J.STREAM_SPEND_TOTALS_SQL),
     "stream_min_temp": (J.stream_min_temp, weather.MIN_TEMP_RAW_SQL),
     "stream_node_degrees": (J.stream_node_degrees, graph.NODE_DEGREES_SQL),
+    "stream_rating_sessions": (sessions.stream_rating_sessions, sessions.STREAM_RATING_SESSIONS_SQL),
     "ratings_restart_ingest": (J.ratings_restart_ingest, J.RATINGS_RESTART_INGEST_SQL),
 }
 
@@ -140,3 +142,23 @@ def test_compaction_keeps_results_and_later_batches(spark, tmp_path):
     assert compact_update_log(spark, table, schema, ["item_id"]) > upto
     got = read_update_log(spark, table, schema, ["item_id"]).collect()
     assert_rows_match(got, duck_rows(data_dir("sf0.01"), J.STREAM_FILM_COUNTS_SQL))
+
+
+def test_late_ratings_join_sessions_across_restarts(spark, tmp_path):
+    # Times made up for the test: every batch is one file, and later ones fill pauses of earlier ones.
+    batches = [
+        [(1, 0), (1, 3_000), (1, 10_000), (2, 50), (None, 5), (3, None)],
+        [(1, 1_500), (2, 50), (2, 1_851)],
+        [(1, -1_800), (1, 11_801), (2, 1_850), (4, 7)],
+        [(1, 4_800), (1, 6_600), (1, 8_400)],
+    ]
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("landing", "table", "checkpoint"))
+    for rows in batches:
+        made = spark.createDataFrame([(0, user, 1, 3, ts) for user, ts in rows], SCHEMAS["ratings"])
+        made.coalesce(1).write.mode("append").parquet(landing)
+        source = read_file_stream(spark, landing, SCHEMAS["ratings"])
+        sessions.start_rating_sessions(source, table, checkpoint).awaitTermination()
+    wanted = {(1, -1_800, 10_000, 8), (1, 11_801, 11_801, 1), (2, 50, 1_851, 4), (4, 7, 7, 1)}
+    assert {tuple(row) for row in sessions.read_sessions(spark, table).collect()} == wanted
+    before_last = {tuple(row) for row in sessions.read_sessions(spark, table, before=3).where("user_id = 1").collect()}
+    assert before_last == {(1, -1_800, 3_000, 4), (1, 10_000, 10_000, 1), (1, 11_801, 11_801, 1)}
