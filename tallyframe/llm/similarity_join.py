@@ -11,10 +11,11 @@ threshold. Every pair that could link is found:
    hold it. A tree of up to ``LEAF`` texts is a single leaf, whose texts are
    compared one with another. In a larger tree only near neighbours are
    compared at first, which connects most of a cluster.
-3. What those trees still hold apart is settled by a dual traversal. Inner nodes
-   carry the OR of their texts' bitmaps and the range of their sizes; a pair of
-   nodes is opened only if the largest possible overlap of its texts reaches the
-   threshold and they aren't all connected already.
+3. What those trees still hold apart is settled by a dual traversal from the roots
+   down. Nodes carry the OR of their texts' bitmaps and the range of their sizes; a
+   pair of nodes is opened only if the largest possible overlap of its texts reaches
+   the threshold and they aren't all connected already. A closed pair spares
+   everything below it.
 4. Pairs that pass the bitmap bound are verified on the whole texts.
 
 A cluster of m near copies costs about m comparisons, not m squared.
@@ -36,7 +37,8 @@ from tallyframe.llm.text import stored
 
 PERCENT = 80
 LEAF = 32
-NODE = 256  # texts of an inner node
+LEVELS = (16, 11, 6)  # nodes of a large tree hold 2 ** 16 texts at its root, then 2 ** 11, then 2 ** 6
+TREE = 50_000  # mean number of texts in each tree of a very frequent shingle, so that a root has room for all
 BITMAP_LONGS = 16
 SAMPLE = 16  # one document in so many is read to learn which shingles are frequent
 FREQUENT = 3  # times a shingle occurs in that sample to count as frequent
@@ -192,44 +194,74 @@ def _open_node_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Dual traversal of large trees: pairs (a, b) of texts that may link and aren't connected.
 
     ``members`` has shingle, id, n, at (the shingle's place in the text's
-    order), bits and component. A pair is compared only under shingles that come
-    early enough in both texts to be the first they share.
+    order), bits and component. Pairs of nodes are opened from the roots down, one
+    level at a time, so a pair that is ruled out spares all pairs below it. Texts are
+    compared only under shingles that come early enough in both to be the first they share.
     """
+    members = stored(_placed(members), "tree_members")
+    opened = None
+    for level in LEVELS:
+        nodes = _nodes(members, level)
+        if opened is None:
+            sides = nodes.alias("x").join(nodes.alias("y"), F.col("x.shingle") == F.col("y.shingle"))
+        else:
+            above = lambda side: F.shiftright(f"{side}.node", parent - level)
+            left = opened.alias("o").join(
+                nodes.alias("x"), (F.col("o.shingle") == F.col("x.shingle")) & (F.col("o.i") == above("x"))
+            )
+            sides = left.join(nodes.alias("y"), (F.col("o.shingle") == F.col("y.shingle")) & (F.col("o.j") == above("y")))
+        may_open = sides.where((F.col("x.node") <= F.col("y.node")) & _nodes_may_link(percent))
+        picked = [F.col("x.shingle").alias("shingle"), F.col("x.node").alias("i"), F.col("y.node").alias("j")]
+        opened, parent = stored(may_open.select(picked), "open_nodes"), level
     room = lambda side: F.col(f"{side}.n") - F.col(f"{side}.at")
-    span = F.struct(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = members.groupBy("shingle").agg(span.alias("c")).where("c.low < c.high").select("shingle")
-    members = members.join(apart, "shingle")
-    place = F.row_number().over(Window.partitionBy("shingle").orderBy("component", "n", "id"))
-    members = stored(members.withColumn("node", F.floor((place - 1) / NODE)), "tree_members")
-    slack = F.col("n") - _bit_counts(F.col("bits"), F.col("bits"))
-    nodes = members.groupBy("shingle", "node").agg(
+    left = opened.join(members.withColumn("i", F.shiftright("place", parent)), ["shingle", "i"]).alias("x")
+    right = members.withColumn("node", F.shiftright("place", parent)).alias("y")
+    together = (
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.j") == F.col("y.node"))
+        & (F.col("x.component") != F.col("y.component"))
+        & ((100 + percent) * F.least(room("x"), room("y")) >= percent * (F.col("x.n") + F.col("y.n")))
+        & _may_link("x", "y", percent)
+    )
+    return left.join(right, together).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    """Give every text its ``place`` in its shingle's tree; trees whose texts are all connected go.
+
+    The texts of a very frequent shingle are dealt out to several trees, so that no task sorts them all.
+    """
+    trees = members.groupBy("shingle").agg(
+        F.ceil(F.count(F.lit(1)) / TREE).alias("trees"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    dealt = members.join(trees.where("low < high").select("shingle", "trees"), "shingle")
+    dealt = dealt.withColumn("tree", F.pmod(F.xxhash64("id"), F.col("trees"))).drop("trees")
+    in_tree = Window.partitionBy("shingle", "tree").orderBy("component", "n", "id")
+    place = F.shiftleft("tree", LEVELS[0]) + F.row_number().over(in_tree) - 1
+    return dealt.withColumn("place", place).drop("tree")
+
+
+def _nodes(members: DataFrame, level: int) -> DataFrame:
+    """The nodes of one level: what their texts have in common for ``_nodes_may_link``."""
+    return members.groupBy("shingle", F.shiftright("place", level).alias("node")).agg(
         F.array(*[F.bit_or(F.get("bits", i)) for i in range(BITMAP_LONGS)]).alias("bits"),
         F.min("n").alias("smallest"),
         F.max("n").alias("largest"),
-        F.max(slack).alias("slack"),
-        span.alias("c"),
+        F.max(F.col("n") - _bit_counts(F.col("bits"), F.col("bits"))).alias("slack"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
     )
-    x, y = nodes.alias("x"), nodes.alias("y")
+
+
+def _nodes_may_link(percent: int) -> Column:
+    """Whether nodes x and y can hold two texts that link and aren't connected."""
     possible = _bit_counts(F.col("x.bits"), F.col("y.bits")) + F.least("x.slack", "y.slack")
-    opened = (
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.node") <= F.col("y.node"))
-        & (F.least("x.c.low", "y.c.low") < F.greatest("x.c.high", "y.c.high"))
+    return (
+        (F.least("x.low", "y.low") < F.greatest("x.high", "y.high"))
         & (100 * F.col("x.largest") >= percent * F.col("y.smallest"))
         & (100 * F.col("y.largest") >= percent * F.col("x.smallest"))
         & (possible >= _least_overlap(F.col("x.smallest"), F.col("y.smallest"), percent))
     )
-    node_pairs = x.join(y, opened).select(F.col("x.shingle").alias("shingle"), F.col("x.node").alias("i"), F.col("y.node").alias("j"))
-    left = node_pairs.join(members.withColumnRenamed("node", "i"), ["shingle", "i"]).alias("x")
-    right = members.alias("y")
-    together = (
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.j") == F.col("y.node"))
-        & (F.col("x.component") != F.col("y.component"))
-        & ((100 + percent) * F.least(room("x"), room("y")) >= percent * (F.col("x.n") + F.col("y.n")))
-        & _may_link("x", "y", percent)
-    )
-    return left.join(right, together).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 # Verification
@@ -295,21 +327,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     pairs = stored(pairs.where(_may_link("x", "y", percent)).select("a", "b"), "tree_candidates")
 
-    # One candidate of each text first: a cluster then needs few of its other pairs.
-    links = _verified(pairs.groupBy("b").agg(F.min("a").alias("a")), texts, percent)
-    components = connected_components(links)
+    components = connected_components(_verified(_one_each(pairs), texts, percent))
     components = _joined(components, _verified(_apart(pairs, components), texts, percent))
 
     large = found.where("a is null").select("shingle").distinct()
     members = postings.join(large, "shingle").select("shingle", "id", "at").join(signatures.select("id", "n", "bits"), "id")
     members = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    components = _joined(components, _verified(_open_node_pairs(members, percent), texts, percent))
+    pairs = stored(_open_node_pairs(members, percent), "traversed_candidates")
+    components = _joined(components, _verified(_one_each(pairs), texts, percent))
+    components = _joined(components, _verified(_apart(pairs, components), texts, percent))
 
     return classes.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
     )
 
 
+def _one_each(pairs: DataFrame) -> DataFrame:
+    """One candidate of each text. Tried first, they connect most of a cluster, which then needs few other pairs."""
+    return pairs.groupBy("b").agg(F.min("a").alias("a"))
+
+
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs whose texts aren't connected yet."""
     of = lambda side: components.withColumnsRenamed({"id": side, "component": f"of_{side}"})

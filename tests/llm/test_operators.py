@@ -297,3 +297,26 @@ def test_empty_tables(spark, no_docs):
         chunk_dedup.repeated_passages(no_docs),
     ]
     assert [result.count() for result in results] == [0] * 7
+
+
+def test_signature_trees_lose_no_link_of_a_frequent_shingle(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "LEVELS", (6, 4, 2))
+    monkeypatch.setattr(similarity_join, "TREE", 50)
+    rng = random.Random(8)
+    texts = [_sentence(rng, rng.randint(30, 200)) for _ in range(120)]
+    texts += [text.rsplit(" ", 1)[0] + " end" for text in texts[:60]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    rename = similarity_join.FrequentFirst(np.zeros(1 << 17, np.uint8))
+    signed = similarity_join._signatures(rows, rename, 80)
+    # Texts 0 to 9 are connected with their near copies already.
+    members = signed.selectExpr("0L shingle", "id", "n", "0 at", "bits", "if(id BETWEEN 120 AND 129, id - 120, id) component")
+    found = {tuple(pair) for pair in similarity_join._open_node_pairs(members, 80).collect()}
+    sets = [_shingles(text) for text in texts]
+    linked = {
+        (i, j)
+        for (i, x), (j, y) in itertools.combinations(enumerate(sets), 2)
+        if 100 * len(x & y) >= 80 * len(x | y)
+    }
+    assert len(linked) == 60
+    assert {(i, j) for i, j in linked if i >= 10} <= found and not {(i, i + 120) for i in range(10)} & found
+    assert len(found) < 1000  # of 16,110 pairs
