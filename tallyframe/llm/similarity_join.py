@@ -355,6 +355,9 @@ def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
-    """Components after more links."""
+    """Components after more links; without any, they stay as they are."""
+    links = stored(links, "new_links")
+    if links.isEmpty():
+        return components
     known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
     return connected_components(known.unionByName(links.select("a", "b")))
