@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.components import connected_components
+from tallyframe.llm.components import between_components, connected_components
 from tallyframe.llm.shingles import mix, shingle_sets
 from tallyframe.llm.text import stored
 
@@ -328,14 +328,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = stored(pairs.where(_may_link("x", "y", percent)).select("a", "b"), "tree_candidates")
 
     components = connected_components(_verified(_one_each(pairs), texts, percent))
-    components = _joined(components, _verified(_apart(pairs, components), texts, percent))
+    components = connected_components(_verified(_apart(pairs, components), texts, percent), components)
 
     large = found.where("a is null").select("shingle").distinct()
     members = postings.join(large, "shingle").select("shingle", "id", "at").join(signatures.select("id", "n", "bits"), "id")
     members = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     pairs = stored(_open_node_pairs(members, percent), "traversed_candidates")
-    components = _joined(components, _verified(_one_each(pairs), texts, percent))
-    components = _joined(components, _verified(_apart(pairs, components), texts, percent))
+    components = connected_components(_verified(_one_each(pairs), texts, percent), components)
+    components = connected_components(_verified(_apart(pairs, components), texts, percent), components)
 
     return classes.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id")
@@ -349,15 +349,4 @@ def _one_each(pairs: DataFrame) -> DataFrame:
 
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs whose texts aren't connected yet."""
-    of = lambda side: components.withColumnsRenamed({"id": side, "component": f"of_{side}"})
-    both = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    return both.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-
-
-def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
-    """Components after more links; without any, they stay as they are."""
-    links = stored(links, "new_links")
-    if links.isEmpty():
-        return components
-    known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    return connected_components(known.unionByName(links.select("a", "b")))
+    return between_components(pairs, components).select("a", "b")
