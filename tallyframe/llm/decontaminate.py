@@ -70,7 +70,7 @@ def find_test_items(
     five-word shingles of the item), ``shared`` (those found in the document)
     and ``containment`` (their share, at least the threshold). Null and empty
     texts match nothing, nor do items of fewer than five words, which are too
-    short to tell a leak from chance. Equal items each get their own rows. Other
+    short to tell a leak from chance; ``too_short_items`` lists them. Equal items each get their own rows. Other
     columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
@@ -98,6 +98,12 @@ def find_test_items(
     )
 
 
+def too_short_items(items: DataFrame, item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The items that no search can find, with their number of ``words``: null, empty, or of fewer than five."""
+    words = F.size(F.filter(words_of(F.col(item_text_col)), lambda word: word != ""))
+    return items.select(item_id_col, words.alias("words")).where(F.col("words") < SHINGLE_WORDS)
+
+
 def without_test_items(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents that contain no test item, with all their columns."""
     id_col = options.get("id_col", "doc_id")

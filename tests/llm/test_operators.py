@@ -120,6 +120,12 @@ def test_benchmark_items(spark, docs, texts):
     assert {(row.doc_id, row.item_id) for row in found.collect()} == wanted and (6, 1) in wanted
 
 
+def test_items_too_short_to_search_are_listed(spark):
+    items = [(1, "a leak of five words"), (2, " only\tfour words here "), (3, None), (4, "  ")]
+    found = decontaminate.too_short_items(spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(2, 4), (3, 0), (4, 0)]
+
+
 def test_mixture_meets_targets(docs, texts):
     rows = mixing.mix_sources(docs, [3, 1, 2], 1.5).toPandas()
     assert dict(zip(rows["doc_id"], rows["size"])) == {i: len((text or "").split()) for i, text in texts.items()}
