@@ -14,6 +14,7 @@ file nor a whole hot user ever lands in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from tallyframe.sources.tables import read_table
 K_FOLDS = 5
 HOLDOUT_CAP = 100_000
 RATING_COLUMNS = ["rating_pos", "user_id", "item_id", "rating", "ts"]
+ROWS_PER_TASK = 2_000_000  # rows of split files that one task sorts and writes
 FILE_FIELDS = ["user_id", "item_id", "rating", "ts"]
 
 
@@ -155,7 +157,13 @@ def holdout_split_uncapped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- split files --------------------------------------------------------------
 
-def write_kfold(ratings: DataFrame, path: str, k: int = K_FOLDS) -> None:
+def _write_tasks(ratings: DataFrame, copies: int, rows_per_task: int) -> int:
+    """One task per core, or more where a task would sort over ``rows_per_task`` rows."""
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(ratings.count() * copies / rows_per_task))
+
+
+def write_kfold(ratings: DataFrame, path: str, k: int = K_FOLDS, rows_per_task: int = ROWS_PER_TASK) -> None:
     """Write each fold's train and test rows as sorted, headerless TSV under ``fold=i/split=s``.
 
     The n rows (with their block) are range-shuffled once; the k copies are
@@ -163,7 +171,7 @@ def write_kfold(ratings: DataFrame, path: str, k: int = K_FOLDS) -> None:
     """
     write_sorted_delimited(
         with_blocks(ratings, k), path, ["fold", "split"], ["user_id", "item_id"], FILE_FIELDS,
-        expand=lambda rows: fold_rows(rows, k),
+        expand=lambda rows: fold_rows(rows, k), parts=_write_tasks(ratings, k, rows_per_task),
     )
 
 
@@ -182,7 +190,10 @@ def write_holdouts(ratings: DataFrame, path: str) -> None:
         pairs = F.array(*[F.struct(F.lit(n).alias("holdout"), F.col(f"split_{n}").alias("split")) for n in HOLDOUTS])
         return rows.withColumn("__h", F.explode(pairs)).select("*", "__h.holdout", "__h.split")
 
-    write_sorted_delimited(both, path, ["holdout", "split"], ["user_id", "item_id"], FILE_FIELDS, expand=per_holdout)
+    write_sorted_delimited(
+        both, path, ["holdout", "split"], ["user_id", "item_id"], FILE_FIELDS,
+        expand=per_holdout, parts=_write_tasks(ratings, len(HOLDOUTS), ROWS_PER_TASK),
+    )
 
 
 def read_split_files(spark: SparkSession, path: str, set_col: str, set_type: str) -> DataFrame:

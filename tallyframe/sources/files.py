@@ -30,16 +30,19 @@ def write_sorted_delimited(
     fields: Sequence[str],
     sep: str = "\t",
     expand: Callable[[DataFrame], DataFrame] | None = None,
+    parts: int | None = None,
 ) -> None:
     """Write ``fields`` as headerless ``sep``-separated text, one folder per partition value.
 
     Rows are sorted by ``sort_cols`` ascending with nulls last; nulls are
     written as empty fields. ``expand``, if given, maps the range-partitioned
     input to the rows to write (it must keep ``sort_cols`` and add the
-    partition columns), and runs without a further shuffle.
+    partition columns), and runs without a further shuffle. ``parts`` is the
+    number of key ranges, each sorted by one task; without it Spark chooses by
+    the size before ``expand``.
     """
     by_key = [F.col(c).asc_nulls_last() for c in sort_cols]
-    ranged = df.repartitionByRange(*by_key)
+    ranged = df.repartitionByRange(parts, *by_key) if parts else df.repartitionByRange(*by_key)
     rows = expand(ranged) if expand is not None else ranged
     (
         rows.select(*partition_cols, *fields)

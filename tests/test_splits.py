@@ -128,3 +128,12 @@ def test_line_without_values_survives_the_split_files(spark, tmp_path):
     K.write_kfold(rows, str(tmp_path / "folds"))
     back = K.read_split_files(spark, str(tmp_path / "folds"), "fold", "int")
     assert back.count() == 15 and back.where("user_id is null and ts is null").count() == 5
+
+
+def test_fold_files_are_sorted_by_many_tasks(spark, tmp_path):
+    # Ratings made up for the test.
+    rows = spark.range(4000).selectExpr("id AS rating_pos", "id % 500 AS user_id", "id % 37 AS item_id", "3 AS rating", "id AS ts")
+    K.write_kfold(rows, str(tmp_path / "folds"), rows_per_task=1000)
+    written = spark.read.text(str(tmp_path / "folds")).groupBy(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).count()
+    sizes = [row["count"] for row in written.collect()]
+    assert sum(sizes) == 20_000 and len(sizes) >= 15 and max(sizes) <= 3000
