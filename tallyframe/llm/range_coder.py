@@ -26,6 +26,8 @@ ID_BITS = 20  # ids must be below 2 ** (ID_BITS - 1)
 _TOP = np.uint64(1 << 48)
 _BOTTOM = np.uint64(1 << 40)
 _WORD = np.uint64(16)
+# Trust after a miss and after a hit, for each trust before.
+_NEXT_TRUST = np.array([(max(trust - 1, 0), min(trust + 1, LEVELS - 1)) for trust in range(LEVELS)], dtype=np.uint8).ravel()
 
 
 class _Predictor:
@@ -39,9 +41,8 @@ class _Predictor:
         return self.ids.take(context), self.trust.take(context)
 
     def learn(self, context: np.ndarray, guess: np.ndarray, trust: np.ndarray, ids: np.ndarray) -> None:
-        hit = guess == ids
-        self.trust[context] = np.where(hit, np.minimum(trust + 1, LEVELS - 1), np.maximum(trust, 1) - 1)
-        self.ids[context] = np.where(hit | (trust > 0), guess, ids)
+        self.trust[context] = _NEXT_TRUST.take(2 * trust + (guess == ids))
+        self.ids[context] = np.where(trust > 0, guess, ids)
 
 
 class _Model:
@@ -134,7 +135,7 @@ def encode(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
         outputs.append((low >> np.uint64(48)).astype(np.uint16))
         low <<= _WORD
     owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
+    order = np.argsort(owner.astype(np.min_scalar_type(lanes)), kind="stable")  # small integers sort much faster
     return np.concatenate(outputs)[order], np.bincount(owner, minlength=lanes)
 
 
@@ -171,19 +172,22 @@ def decode(words: np.ndarray, lane_words: np.ndarray, count: int, vocabulary: in
     for step in range(LANE):
         model.predict()
         value = (code - low) // (span >> np.uint64(CHOICE_BITS))
-        choice = (value >= model.bounds[model.level, 1]).astype(np.int64) + (value >= model.bounds[model.level, 2])
+        at = model.level * 4
+        choice = (value >= model.bounds.take(at + 1)).astype(np.int64) + (value >= model.bounds.take(at + 2))
         missed = model.narrow(low, span, choice)
         now = np.where(choice == 0, model.guess2, model.guess1).astype(np.int64)
-        part = span[missed] >> np.uint64(ID_BITS)
-        value = np.minimum((code[missed] - low[missed]) // part, np.uint64((1 << ID_BITS) - 1)).astype(np.int64)
-        found = model.decode_table()[value].astype(np.int64)
-        first = model.id_starts[found]
-        low[missed] += part * first.astype(np.uint64)
-        span[missed] = part * (model.id_starts[found + 1] - first).astype(np.uint64)
+        part = span.take(missed) >> np.uint64(ID_BITS)
+        start = low.take(missed)
+        value = np.minimum((code.take(missed) - start) // part, np.uint64((1 << ID_BITS) - 1)).astype(np.int64)
+        found = model.decode_table().take(value).astype(np.int64)
+        first = model.id_starts.take(found)
+        low[missed] = start + part * first.astype(np.uint64)
+        span[missed] = part * (model.id_starts.take(found + 1) - first).astype(np.uint64)
         now[missed] = found
         for ready in _renormalised(low, span):
-            code[ready] = (code[ready] << _WORD) | words[place[ready]]
-            place[ready] += 1
+            at = place.take(ready)
+            code[ready] = (code.take(ready) << _WORD) | words.take(at)
+            place[ready] = at + 1
         result[step] = now
         model.learn(now, choice)
     return np.ascontiguousarray(result.T).ravel()[:count]

@@ -13,6 +13,7 @@ own by the context-mixing range coder, so one damaged block costs no other:
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import string
@@ -33,13 +34,13 @@ from tallyframe.llm.text import shuffle_partitions, stored
 MAGIC = b"TKB1"
 HEADER = struct.Struct("<4s7I")
 BLOCK_IDS = 1 << 20  # a block is closed once it holds this many ids
-MEMO_WORDS = 200_000  # words whose ids a task remembers at a time, about 40 MB
+MEMO_WORDS = 300_000  # words whose ids a worker remembers at a time, about 60 MB
 # Latin and Cyrillic letters that stay single letters when normalised and lower-cased.
 PLAIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f\u0400-\u0481]+")
 # Byte-level models write a byte as the Latin-1 character of its number if that can
 # be seen, and the others in ascending order as the characters from 256 on.
 UNSEEN_BYTES = [*range(33), *range(127, 161), 173]
-BYTE_LETTERS = {byte: 256 + place for place, byte in enumerate(UNSEEN_BYTES)}
+BYTE_LETTERS = "".join(chr(256 + UNSEEN_BYTES.index(byte) if byte in UNSEEN_BYTES else byte) for byte in range(256))
 
 
 class WordTokenizer:
@@ -68,7 +69,8 @@ class WordTokenizer:
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
         split = pc.split_pattern(texts, " ")
         words = split.flatten().dictionary_encode()
-        found = [self._ids_of(word) for word in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        known = self.known.get
+        found = [known(word) or self._ids_of(word) for word in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
         # All ids of the distinct words lie in one pool; each word of the texts copies its own from there.
         sizes = np.array([len(ids) for ids in found], dtype=np.int64) // 4
         pool = np.frombuffer(b"".join(found), "<i4")
@@ -93,10 +95,11 @@ class WordTokenizer:
 
     def _learn(self, part: str) -> bytes:
         """Encode a part that isn't known yet. Plain letters go straight to the model, which is several times faster."""
-        if PLAIN_WORD.fullmatch(part):
+        ascii_only = part.isascii()
+        if part.isalpha() if ascii_only else PLAIN_WORD.fullmatch(part):
             letters = part.lower()
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            if not ascii_only:
+                letters = codecs.charmap_decode(letters.encode(), "strict", BYTE_LETTERS)[0]
             ids = [token.id for token in self.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
@@ -110,7 +113,7 @@ _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
 def _tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer, kept from one task to the next; the words it knows are not."""
+    """The worker's tokenizer, kept from one task to the next with the words it knows."""
     if path not in _TOKENIZERS:
         _TOKENIZERS[path] = WordTokenizer(path)
     return _TOKENIZERS[path]
@@ -170,7 +173,6 @@ def write_token_files(
                         doc_ids, documents, held = [], [], 0
         if documents:
             yield _one_binary(pack_block(doc_ids, documents, tokenizer.vocabulary))
-        tokenizer.known = {}
         pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

@@ -263,6 +263,19 @@ def test_every_letter_before_punctuation_gets_the_ids_of_the_tokenizer():
     assert [ids.tolist() for ids in encoder.encode(pa.array(words))] == wanted
 
 
+def test_workers_remember_words_from_one_task_to_the_next(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = spark.createDataFrame([(i, "quillwort") for i in range(100)], "doc_id long, text string")
+    token_files.write_token_files(rows, str(tmp_path / "tokens"), path, end_id=1)
+
+    def known(batches):
+        for batch in batches:
+            tokenizer = token_files._TOKENIZERS.get(path)
+            yield pa.record_batch([pa.array([tokenizer is not None and "quillwort" in tokenizer.known] * len(batch))], ["known"])
+
+    assert spark.range(0, 16, 1, 16).mapInArrow(known, "known boolean").where("known").count() > 0
+
+
 def test_damaged_token_block_is_refused():
     block = bytearray(token_files.pack_block([1], [np.arange(50)], 100))
     block[-1] ^= 1
