@@ -17,18 +17,30 @@ of ``min_docs`` documents or more, so memory must suffice for those.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.text import lower_ascii, stored, whole
+from tallyframe.llm.text import stored, whole
 from tallyframe.session import fresh_dir
 
-NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII characters that are no letters
+NO_LETTERS = "".join(sorted({chr(code) for code in range(128)} - set(string.ascii_letters)))  # of ASCII
 BILLION = 1_000_000_000
 WHOLE_VOCABULARY = (1 << 31) - 1
 
 
+def words_of(text: Column) -> Column:
+    """The runs of ASCII letters and non-ASCII characters, with A-Z lower-cased.
+
+    One pass lower-cases letters and turns all else in ASCII into spaces, so that the text is cut
+    at a plain character; a regular expression takes longer.
+    """
+    spaced = F.translate(text, string.ascii_uppercase + NO_LETTERS, string.ascii_lowercase + " " * len(NO_LETTERS))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def share(count: str, total: str, words: str) -> Column:
     """Smoothed share of a word in billionths: each of the vocabulary's ``words`` counts two more than it occurs."""
     return F.expr(f"1 + (cast({count} + 2 as decimal(20, 0)) * {BILLION}) div greatest({total} + 2 * {words}, 1)")
@@ -42,7 +54,7 @@ def distance(p: str, q: str) -> Column:
 def _word_counts(texts: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """Occurrences of kept words: (lang, source, place, n), and the vocabularies: (lang, place, word)."""
     spark = texts.sparkSession
-    rows = texts.select("lang", "source", F.array_remove(F.split(lower_ascii(F.col("text")), NO_LETTERS), "").alias("words"))
+    rows = texts.select("lang", "source", words_of(F.col("text")).alias("words"))
     held = rows.select("lang", F.explode(F.array_distinct("words")).alias("word")).groupBy("lang", "word").count()
     kept = stored(held.where(F.col("count") >= min_docs).select("lang", "word"), "kept_words")
     # The vectorizer refuses an empty vocabulary, so the empty word, which no language has, is always in it.

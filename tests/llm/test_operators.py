@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -22,6 +23,7 @@ from tallyframe.llm import (
     quality,
     range_coder,
     similarity_join,
+    source_divergence,
     token_files,
     warc,
 )
@@ -276,6 +278,15 @@ def test_workers_remember_words_from_one_task_to_the_next(spark, tmp_path):
     assert spark.range(0, 16, 1, 16).mapInArrow(known, "known boolean").where("known").count() > 0
 
 
+def test_vocabulary_words_are_cut_at_every_ascii_character_but_letters(spark):
+    # Texts made up for the test.
+    texts = [f"Ab{chr(code)}\u00c9cD{chr(code)}" for code in range(128)] + ["", " ", "\u0130I\u2028\U0001f600 x", "\\d.^$|"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = {row.text: row.words for row in rows.select("text", source_divergence.words_of(rows.text).alias("words")).collect()}
+    lower = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
+    assert found == {t: re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", t.translate(lower)) for t in texts}
+
+
 def test_damaged_token_block_is_refused():
     block = bytearray(token_files.pack_block([1], [np.arange(50)], 100))
     block[-1] ^= 1
